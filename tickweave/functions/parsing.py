@@ -135,6 +135,12 @@ def _value(f: Field, date_format) -> Column:
     return _date_value(s, date_format).alias(f.name)
 
 
+def iso_timestamp(c: Column) -> Column:
+    """ISO 8601 text with a date part and a zone as a timestamp, else null."""
+    s = ascii_trim(c)
+    return F.when(s.rlike(ISO_TIMESTAMP), F.regexp_replace(s, ",", ".").try_cast("timestamp"))
+
+
 def _failed(f: Field) -> Column:
     present = F.col(f.text).isNotNull()
     if f.kind == "volume":

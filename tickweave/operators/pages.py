@@ -75,7 +75,8 @@ def _extractor(kind: str | None, passthrough: list[str], names: list[str], summa
                 else:
                     for r in recs:
                         rows.append({**keep, **{n: r.get(n) for n in names}})
-            yield pd.DataFrame(rows, columns=passthrough + names)
+            out_names = ["records", "errors", "empty"] if summary else names
+            yield pd.DataFrame(rows, columns=passthrough + out_names)
     return run
 
 

@@ -42,6 +42,8 @@ def encode_messages(raw: DataFrame) -> DataFrame:
     the quote's ``datetime`` or the bar's ``date``; the value holds exactly the
     raw fields of the kind, absent ones omitted and empty strings kept.
     """
+    missing = [F.lit(None).cast("string").alias(n) for n in QUOTE_FIELDS + HISTORY_FIELDS if n not in raw.columns]
+    raw = raw.select("*", *missing)
     key = F.when(F.col("kind") == "quote", F.col("datetime")).when(F.col("kind") == "history", F.col("date"))
     return raw.withColumn("key", key).withColumn("value", kind_json(F.col("kind")))
 
