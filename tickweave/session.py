@@ -49,6 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def uuid_hex() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder below the checkpoint root for one run of a job."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -41,9 +41,20 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return session.spread(df) if name in CAPTURE_TABLES else df
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can list: a folder as is, a single file as a glob matching only itself."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a folder of parquet files of one table as a stream with its declared schema."""
+    """Read a folder (or one file) of parquet files of one table as a stream with its declared schema."""
     session.prepare(spark)
+    path = stream_path(spark, path)
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
@@ -71,7 +82,7 @@ def read_pages(spark: SparkSession, path: str, since=None, until=None, streaming
     """
     session.prepare(spark)
     if streaming:
-        df = spark.readStream.schema(SCHEMAS["captured_pages"]).parquet(path)
+        df = spark.readStream.schema(SCHEMAS["captured_pages"]).parquet(stream_path(spark, path))
     else:
         df = spark.read.schema(SCHEMAS["captured_pages"]).parquet(path)
     if since is not None:
