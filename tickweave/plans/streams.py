@@ -81,3 +81,31 @@ def read_captured_pages_stream(spark: SparkSession, base: str, since=None, until
     (s.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     return spark.read.schema(tables.SCHEMAS["captured_pages"]).parquet(f"{root}/out")
+
+
+def _serve(spark: SparkSession, base: str, history: DataFrame, name: str) -> DataFrame:
+    from tickweave.plans import training
+    from tickweave.streaming import forecast
+    root = run_clean_quotes(spark, base)
+    models_folder = f"{root}/models"
+    training.model_training_run(spark, base, models_folder)
+    forecast.forecast_stream(spark, f"{root}/quotes", session.cut_lineage(history), models_folder,
+                             f"{root}/{name}").awaitTermination()
+    path = f"{root}/{name}/forecasts"
+    from tickweave.sinks import store
+    if not store.exists(spark, path):
+        return spark.createDataFrame([], "instrument string, day date, close decimal(18,4), model string, "
+                                         "prediction double, forecast_close double")
+    return spark.read.parquet(path).select("instrument", "day", "close", "model", "prediction", "forecast_close")
+
+
+def forecast_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Next-session forecasts served from the quote stream, history bars taken from history messages."""
+    from tickweave.plans import messages
+    return _serve(spark, base, messages.latest_bar_per_day(spark, base), "forecast")
+
+
+def realtime_forecast_serving(spark: SparkSession, base: str) -> DataFrame:
+    """Next-session forecasts served from the quote stream, history bars backfilled from history pages."""
+    from tickweave.plans import pages
+    return _serve(spark, base, pages.history_backfill(spark, base), "serving")

@@ -43,6 +43,8 @@ def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partitio
     not depend on the order of writes.
     """
     spark = df.sparkSession
+    if df.limit(1).count() == 0:
+        return 0
     values = [c for c in df.columns if c not in keys + order]
     incoming = keep_latest(df, keys, order, values)
     if not exists(spark, path):
