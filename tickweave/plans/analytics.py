@@ -174,3 +174,14 @@ def capture_latency_percentiles(spark: SparkSession, base: str, accuracy: int =
          .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy).alias("_p")))
     return g.select("instrument", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"),
                     F.col("_p")[2].alias("p99"))
+
+
+def cross_source_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per instrument and UTC day: which capture sources hold data, and how many."""
+    from tickweave.plans import archive, pages
+    hist = msg.latest_bar_per_day(spark, base).select("instrument", "day")
+    quotes = msg.latest_quote_per_tick(spark, base).select("instrument", F.to_date("ts").alias("day"))
+    page_days = pages.quote_page_days(spark, base)
+    api_days = archive.api_quote_ingest(spark, base).select("instrument", F.to_date("ts").alias("day"))
+    return audits.source_coverage({"has_history": hist, "has_quotes": quotes, "has_pages": page_days,
+                                   "has_api": api_days})
