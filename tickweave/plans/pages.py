@@ -142,17 +142,25 @@ def history_backfill(spark: SparkSession, base: str, store_path: str | None = No
                                                     "pct", "seen_at", "seq")
 
 
-def gold_daily_returns(spark: SparkSession, base: str, start: str = DEFAULT_START,
-                       instrument: str = "gold") -> DataFrame:
-    """Daily close, one-session return and trailing five-session mean close of one instrument."""
-    valid = history_rows(spark, base).filter((F.col("instrument") == instrument) & F.col("reason").isNull())
+def daily_returns(spark: SparkSession, base: str, start: str = DEFAULT_START, instruments=None) -> DataFrame:
+    """Per instrument and day since ``start``: clean close from history pages, one-session return and
+    the mean close of this and the four previous sessions (null until five exist)."""
+    valid = history_rows(spark, base).filter(F.col("reason").isNull())
+    if instruments is not None:
+        valid = valid.filter(F.col("instrument").isin(list(instruments)))
     b = latest_page_bars(valid).filter(F.col("day") >= F.lit(start).cast("date"))
     w = Window.partitionBy("instrument").orderBy("day")
     prev = F.lag("close", 1).over(w)
     ret = F.when(prev != 0, (F.col("close") - prev).cast("double") / F.abs(prev).cast("double"))
     frame = w.rowsBetween(-4, 0)
     avg5 = F.when(F.count(F.lit(1)).over(frame) == 5, F.avg(F.col("close").cast("double")).over(frame))
-    return b.select("day", "close", ret.alias("ret"), avg5.alias("avg5"))
+    return b.select("instrument", "day", "close", ret.alias("ret"), avg5.alias("avg5"))
+
+
+def gold_daily_returns(spark: SparkSession, base: str, start: str = DEFAULT_START,
+                       instrument: str = "gold") -> DataFrame:
+    """Daily close, one-session return and trailing five-session mean close of one instrument."""
+    return daily_returns(spark, base, start, [instrument]).drop("instrument")
 
 
 def standalone_history_archive(spark: SparkSession, base: str, archive_path: str | None = None) -> DataFrame:
