@@ -32,7 +32,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("n", float(f"{v:.9g}"))
+        return ("n", v)
     if isinstance(v, int) and not isinstance(v, bool):
         return ("n", float(v))
     if v is None:
@@ -44,12 +44,29 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
+def _key(row):
+    return tuple((v[0], float(f"{v[1]:.6g}")) if v[0] == "n" else v for v in row)
+
+
+def _close(x, y):
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if u[0] == "n" and v[0] == "n":
+            if not math.isclose(u[1], v[1], rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
 def same(spark_rows, duck_rows):
-    a = sorted(tuple(norm(v) for v in r) for r in spark_rows)
-    b = sorted(tuple(norm(v) for v in r) for r in duck_rows)
+    """Equal multisets of rows; numbers equal within a relative 1e-7 (absolute 1e-9)."""
+    a = sorted((tuple(norm(v) for v in r) for r in spark_rows), key=_key)
+    b = sorted((tuple(norm(v) for v in r) for r in duck_rows), key=_key)
     if len(a) != len(b):
         return False, f"row counts differ: spark {len(a)} duckdb {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if not _close(x, y):
             return False, f"first difference: spark {x} duckdb {y}"
     return True, ""

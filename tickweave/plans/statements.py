@@ -413,3 +413,182 @@ ORACLES = {
     "api_poll_dedup_stats": API_POLL_DEDUP_STATS_SQL,
     "api_quote_ingest": API_QUOTE_INGEST_SQL,
 }
+
+
+ROLLING_FEATURES_SQL = _typed(
+    "select instrument, day, "
+    + ", ".join(
+        f"case when count(*) over w{n} = {n} then avg(cast(close as double)) over w{n} end as ma_{n}, "
+        f"case when count(*) over w{n} = {n} then min(close) over w{n} end as min_{n}, "
+        f"case when count(*) over w{n} = {n} then max(close) over w{n} end as max_{n}, "
+        f"case when count(ret) over w{n} = {n} then stddev_samp(ret) over w{n} end as vol_{n}"
+        for n in (5, 20))
+    + " from fluctuation_features window "
+    + ", ".join(f"w{n} as (partition by instrument order by day rows between {n - 1} preceding and current row)"
+                for n in (5, 20)))
+
+MONTHLY_TREND_SUMMARY_SQL = _typed(
+    "select instrument, month, first_close, last_close, high, low, "
+    "case when first_close <> 0 then cast(last_close as double) / cast(first_close as double) - 1 end "
+    "as period_ret, vol, case when last_close > first_close then 'up' when last_close < first_close then 'down' "
+    "else 'flat' end as direction from ("
+    "select instrument, cast(date_trunc('month', day) as date) as month, arg_min(close, day) as first_close, "
+    "arg_max(close, day) as last_close, max(high) as high, min(low) as low, "
+    "case when count(ret) >= 2 then stddev_samp(ret) end as vol from fluctuation_features group by 1, 2)")
+
+PRICE_SPIKE_FLAGS_SQL = _typed(
+    "select instrument, day, ret, ret / sd20 as z from (select instrument, day, ret, "
+    "case when count(ret) over w = 20 then stddev_samp(ret) over w end as sd20 from fluctuation_features "
+    "window w as (partition by instrument order by day rows between 20 preceding and 1 preceding)) "
+    "where sd20 > 0 and abs(ret) > 5 * sd20")
+
+NEW_52_WEEK_HIGHS_SQL = _typed(
+    "select instrument, day, close, prior_high from (select instrument, day, close, "
+    "case when count(*) over w = 250 then max(close) over w end as prior_high from merge_history_and_live_bars "
+    "window w as (partition by instrument order by day rows between 250 preceding and 1 preceding)) "
+    "where close > prior_high")
+
+MOVING_AVERAGE_CROSSOVERS_SQL = _typed(
+    "select instrument, day, signal, ma50, ma200 from (select *, case when pd <= 0 and dd > 0 then 'golden' "
+    "when pd >= 0 and dd < 0 then 'death' end as signal from (select *, ma50 - ma200 as dd, "
+    "lag(ma50 - ma200) over (partition by instrument order by day) as pd from (select instrument, day, "
+    "case when count(*) over w50 = 50 then avg(cast(close as double)) over w50 end as ma50, "
+    "case when count(*) over w200 = 200 then avg(cast(close as double)) over w200 end as ma200 "
+    "from merge_history_and_live_bars window "
+    "w50 as (partition by instrument order by day rows between 49 preceding and current row), "
+    "w200 as (partition by instrument order by day rows between 199 preceding and current row)))) "
+    "where signal is not null")
+
+HISTORICAL_VALUE_AT_RISK_SQL = _typed(
+    "select instrument, day, var_5 from (select instrument, day, case when count(ret) over w = 250 then "
+    "-list_sort(list_filter(list(ret) over w, lambda x: x is not null))[13] end as var_5 from fluctuation_features "
+    "window w as (partition by instrument order by day rows between 249 preceding and current row)) "
+    "where var_5 is not null")
+
+MAX_DRAWDOWN_BY_YEAR_SQL = _typed(
+    "select instrument, cast(y as int) as year, b.dd as max_drawdown, b.p as peak_day, b.t as trough_day from ("
+    "select instrument, y, arg_max(struct_pack(dd := dd, p := peak_day, t := day), "
+    "struct_pack(a := dd, b := -(day - date '1970-01-01'))) as b from ("
+    "select *, 1 - cast(close as double) / cast(pk as double) as dd, "
+    "min(day) over (partition by instrument, y, pk) as peak_day from ("
+    "select instrument, year(day) as y, day, close, max(close) over (partition by instrument, year(day) "
+    "order by day rows between unbounded preceding and current row) as pk from merge_history_and_live_bars "
+    "where close > 0)) group by instrument, y)")
+
+_ALIGNED = (
+    ", tgt as (select day, close from merge_history_and_live_bars where instrument = 'gold'), "
+    "fac as (select instrument as factor, day as fday, close as fclose from merge_history_and_live_bars "
+    "where instrument in ('oil', 'dxy', 'spx')), "
+    "tf as (select tgt.day, x.factor, tgt.close from tgt cross join (values ('oil'), ('dxy'), ('spx')) x(factor)), "
+    "asof_rows as (select tf.day, tf.factor, tf.close, case when fac.fday >= tf.day - 5 then fac.fclose end "
+    "as factor_close from tf asof left join fac on tf.factor = fac.factor and tf.day >= fac.fday), "
+    "aligned as (select day, factor, close, factor_close, case when lag(factor_close) over w <> 0 then "
+    "cast(factor_close as double) / cast(lag(factor_close) over w as double) - 1 end as factor_ret "
+    "from asof_rows window w as (partition by factor order by day)), "
+    "gold_ret as (select day, ret from fluctuation_features where instrument = 'gold'), "
+    "pairs as (select a.day, a.factor, case when a.factor_ret is not null and g.ret is not null then g.ret end as y, "
+    "case when a.factor_ret is not null and g.ret is not null then a.factor_ret end as x "
+    "from aligned a left join gold_ret g on a.day = g.day) ")
+
+ALIGN_FACTORS_SQL = _typed(_ALIGNED + "select day, factor, close, factor_close, factor_ret from aligned")
+
+FACTOR_INFLUENCE_SQL = _typed(
+    _ALIGNED + "select 'gold' as target, factor, count(x) as n, "
+    "case when count(x) >= 2 and stddev_samp(y) > 0 and stddev_samp(x) > 0 then "
+    "covar_samp(y, x) / (stddev_samp(y) * stddev_samp(x)) end as corr, "
+    "case when count(x) >= 2 and var_samp(x) > 0 then covar_samp(y, x) / var_samp(x) end as slope "
+    "from pairs group by factor")
+
+ROLLING_FACTOR_CORRELATION_SQL = _typed(
+    _ALIGNED + "select day, factor, n, corr from (select day, factor, row_number() over w0 as rn, "
+    "count(x) over w as n, case when count(x) over w >= 20 and stddev_samp(y) over w > 0 "
+    "and stddev_samp(x) over w > 0 then covar_samp(y, x) over w / (stddev_samp(y) over w * stddev_samp(x) over w) "
+    "end as corr from pairs window w0 as (partition by factor order by day), "
+    "w as (partition by factor order by day rows between 59 preceding and current row)) where rn >= 60")
+
+LEAD_LAG_CORRELATION_SQL = _typed(
+    _ALIGNED + ", shifted as ("
+    + " union all ".join(
+        f"select a.factor, {k} as lag, g.ret as y, "
+        f"{'lag' if k >= 0 else 'lead'}(a.factor_ret, {abs(k)}) over (partition by a.factor order by a.day) as x "
+        f"from aligned a left join gold_ret g on a.day = g.day" for k in range(-5, 6))
+    + ") select factor, cast(lag as int) as lag, count(case when y is not null then x end) as n, "
+    "case when count(case when y is not null then x end) >= 2 "
+    "and stddev_samp(case when x is not null then y end) > 0 and stddev_samp(case when y is not null then x end) > 0 "
+    "then covar_samp(y, x) / (stddev_samp(case when x is not null then y end) "
+    "* stddev_samp(case when y is not null then x end)) end as corr from shifted group by factor, lag")
+
+ROLLING_BETA_SQL = _typed(
+    ", spx as (select day, ret as m from fluctuation_features where instrument = 'spx'), "
+    "j as (select f.instrument, f.day, case when f.ret is not null and s.m is not null then f.ret end as y, "
+    "case when f.ret is not null and s.m is not null then s.m end as x from fluctuation_features f "
+    "left join spx s on f.day = s.day where f.instrument <> 'spx') "
+    "select instrument, day, n, beta from (select instrument, day, row_number() over w0 as rn, "
+    "count(x) over w as n, case when count(x) over w >= 20 and var_samp(x) over w > 0 then "
+    "covar_samp(y, x) over w / var_samp(x) over w end as beta from j "
+    "window w0 as (partition by instrument order by day), "
+    "w as (partition by instrument order by day rows between 59 preceding and current row)) where rn >= 60")
+
+PAIRWISE_RETURN_CORRELATION_SQL = _typed(
+    ", r as (select instrument, day, ret from fluctuation_features where ret is not null) "
+    "select a.instrument as a, b.instrument as b, count(*) as n, "
+    "case when stddev_samp(a.ret) > 0 and stddev_samp(b.ret) > 0 then "
+    "covar_samp(a.ret, b.ret) / (stddev_samp(a.ret) * stddev_samp(b.ret)) end as corr "
+    "from r a join r b on a.day = b.day and a.instrument < b.instrument group by 1, 2 having count(*) >= 20")
+
+_DEDUP = (
+    ", valid_q as (select instrument, ts, price, change, pct, seen_at, seq from quotes_checked where reason is null), "
+    "arrivals as (select seen_at, seq, max(ts) as m from valid_q group by 1, 2), "
+    "prior as (select seen_at, seq, max(m) over (order by seen_at, seq rows between unbounded preceding "
+    "and 1 preceding) as prior_max from arrivals), "
+    "firsts as (select instrument, ts, arg_min(struct_pack(price := price, change := change, pct := pct, "
+    "seen_at := seen_at, seq := seq), struct_pack(a := seen_at, b := seq, c := price, d := change, e := pct)) "
+    "as f from valid_q group by 1, 2), "
+    "judged as (select instrument, ts, f.price as price, f.change as change, f.pct as pct, f.seen_at as seen_at, "
+    "f.seq as seq, prior_max, (prior_max is null or ts >= prior_max - interval 1 hour) as kept "
+    "from firsts join prior on f.seen_at = prior.seen_at and f.seq = prior.seq) ")
+
+DEDUP_QUOTE_STREAM_SQL = _typed(_DEDUP + "select instrument, ts, price, seen_at, seq from judged where kept")
+
+STREAM_CLEAN_QUOTES_SQL = _typed(
+    _DEDUP + "select instrument, ts, price, change, pct, seen_at, seq from judged where kept")
+
+LATE_QUOTE_RECOVERY_SQL = _typed(
+    _DEDUP + "select instrument, ts, price, seen_at as arrived, "
+    "(epoch_us(prior_max) - epoch_us(ts)) / 1e6 as behind from judged where not kept")
+
+STREAMING_DAILY_BARS_SQL = _typed(
+    _DEDUP + "select instrument, cast(timezone('UTC', ts) as date) as day, arg_min(price, ts) as open, "
+    "max(price) as high, min(price) as low, arg_max(price, ts) as close, count(*) as quotes "
+    "from judged where kept group by 1, 2")
+
+EXTRACT_API_QUOTES_SQL = """
+select response_id, instrument,
+       case when json_valid(body) then json_extract_string(body, '$.asOf') end as ts,
+       case when json_valid(body) then json_extract_string(body, '$.quote.last') end as price,
+       case when not json_valid(body) or json_type(body) not in ('OBJECT', 'ARRAY') then 'bad_json'
+            when coalesce(json_extract_string(body, '$.ok') = 'true', false) and json_type(body) = 'OBJECT'
+            then null else 'api_error' end as error
+from api_responses
+"""
+
+ORACLES.update({
+    "rolling_features": ROLLING_FEATURES_SQL,
+    "monthly_trend_summary": MONTHLY_TREND_SUMMARY_SQL,
+    "price_spike_flags": PRICE_SPIKE_FLAGS_SQL,
+    "new_52_week_highs": NEW_52_WEEK_HIGHS_SQL,
+    "moving_average_crossovers": MOVING_AVERAGE_CROSSOVERS_SQL,
+    "historical_value_at_risk": HISTORICAL_VALUE_AT_RISK_SQL,
+    "max_drawdown_by_year": MAX_DRAWDOWN_BY_YEAR_SQL,
+    "align_factors": ALIGN_FACTORS_SQL,
+    "factor_influence": FACTOR_INFLUENCE_SQL,
+    "rolling_factor_correlation": ROLLING_FACTOR_CORRELATION_SQL,
+    "lead_lag_correlation": LEAD_LAG_CORRELATION_SQL,
+    "rolling_beta": ROLLING_BETA_SQL,
+    "pairwise_return_correlation": PAIRWISE_RETURN_CORRELATION_SQL,
+    "dedup_quote_stream": DEDUP_QUOTE_STREAM_SQL,
+    "stream_clean_quotes": STREAM_CLEAN_QUOTES_SQL,
+    "late_quote_recovery": LATE_QUOTE_RECOVERY_SQL,
+    "streaming_daily_bars": STREAMING_DAILY_BARS_SQL,
+    "extract_api_quotes": EXTRACT_API_QUOTES_SQL,
+})
