@@ -122,3 +122,38 @@ def test_missing_session_gaps_counts_weekdays(spark):
     df = spark.createDataFrame([("a", d) for d in days], "instrument string, day date")
     got = sorted((r["gap_start"], r["gap_end"], r["weekdays"]) for r in analysis.missing_session_gaps(df).collect())
     assert got == [(dt.date(2024, 1, 3), dt.date(2024, 1, 4), 2), (dt.date(2024, 1, 9), dt.date(2024, 1, 19), 9)]
+
+
+def test_scaling_uses_fit_rows_only(spark):
+    rows = [("a", dt.date(2022, 1, 1), 1.0), ("a", dt.date(2022, 6, 1), 3.0), ("a", dt.date(2023, 3, 1), 5.0),
+            ("b", dt.date(2022, 5, 1), 2.0), ("b", dt.date(2023, 5, 1), 7.0), ("c", dt.date(2023, 2, 1), 1.0),
+            ("a", dt.date(2023, 4, 1), None)]
+    df = spark.createDataFrame(rows, "instrument string, day date, ret double")
+    scaled, _ = features.scale_features(df, ("ret",), "2023-01-01")
+    got = {(r["instrument"], r["day"]): r["z_ret"] for r in scaled.collect()}
+    sd = np.std([1.0, 3.0], ddof=1)
+    assert math.isclose(got[("a", dt.date(2023, 3, 1))], (5.0 - 2.0) / sd)
+    assert got[("a", dt.date(2023, 4, 1))] is None
+    assert got[("b", dt.date(2023, 5, 1))] == 0.0      # one fit row: no deviation
+    assert got[("c", dt.date(2023, 2, 1))] is None     # no fit rows
+    changed = df.union(spark.createDataFrame([("a", dt.date(2024, 1, 1), 99.0)], df.schema))
+    _, stats2 = features.scale_features(changed, ("ret",), "2023-01-01")
+    _, stats1 = features.scale_features(df, ("ret",), "2023-01-01")
+    assert sorted(map(tuple, stats1.collect())) == sorted(map(tuple, stats2.collect()))
+
+
+def test_distinct_ticks_are_exact_for_small_counts(spark, sf01):
+    from pyspark.sql import functions as F
+    from tickweave.plans import analytics
+    got = {(r["topic"], r["day"]): (r["ticks"], r["messages"]) for r in analytics.distinct_ticks_approx(spark, sf01)
+           .collect()}
+    m = spark.read.parquet(f"{sf01}/messages.parquet")
+    exact = {(r["topic"], r["day"]): (r["t"], r["n"]) for r in m.groupBy("topic", F.to_date("timestamp").alias("day"))
+             .agg(F.count_distinct("key").alias("t"), F.count("*").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    for k, (t, n) in exact.items():
+        assert got[k][1] == n
+        if t < 100:
+            assert got[k][0] == t
+        elif t > 1000:
+            assert abs(got[k][0] - t) <= 0.05 * t

@@ -71,9 +71,9 @@ def calendar_features(bars: DataFrame) -> DataFrame:
 
 
 def scaling_stats(df: DataFrame, cols, fit_before) -> DataFrame:
-    """Per-instrument mean and sample standard deviation of ``cols`` over days before ``fit_before``."""
+    """Per-instrument fit-row count, mean and sample standard deviation of ``cols`` before ``fit_before``."""
     fit = df.filter(F.col("day") < F.lit(fit_before).cast("date"))
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("fit_rows")]
     for c in cols:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"{c}_mean"),
                  F.stddev_samp(F.col(c).cast("double")).alias(f"{c}_sd")]
@@ -81,21 +81,21 @@ def scaling_stats(df: DataFrame, cols, fit_before) -> DataFrame:
 
 
 def apply_scaling(df: DataFrame, stats: DataFrame, cols) -> DataFrame:
-    """Add ``z_<c>`` from stored statistics: (c - mean) / sd, 0 for a zero or unknown sd.
+    """Add ``z_<c>`` from stored statistics: (c - mean) / sd, 0 when sd is 0 or unknown.
 
-    The statistics hold one row per instrument; adaptive execution broadcasts
-    them once their measured size is known.
+    ``z_<c>`` is null when c is null or the instrument has no fit rows.  The
+    statistics hold one row per instrument; adaptive execution broadcasts them
+    once their measured size is known.
     """
     j = df.join(stats, on="instrument", how="left")
     out = []
     for c in cols:
         v, m, s = F.col(c).cast("double"), F.col(f"{c}_mean"), F.col(f"{c}_sd")
-        z = (F.when(v.isNull() | m.isNull(), F.lit(None).cast("double"))
+        z = (F.when(v.isNull() | F.col("fit_rows").isNull(), F.lit(None).cast("double"))
              .when(s.isNull() | (s == 0), F.lit(0.0))
              .otherwise((v - m) / s))
         out.append(z.alias(f"z_{c}"))
-    keep = [c for c in df.columns]
-    return j.select(*keep, *out)
+    return j.select(*df.columns, *out)
 
 
 def scale_features(df: DataFrame, cols=("ret", "range"), fit_before="2023-01-01",

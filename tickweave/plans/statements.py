@@ -381,7 +381,7 @@ from (select instrument, ts,
       from typed where ts is not null and price is not null group by instrument, ts)
 """
 
-ORACLES = {
+BY_QUERY = {
     "type_quote_records": TYPE_QUOTE_RECORDS_SQL,
     "type_history_records": TYPE_HISTORY_RECORDS_SQL,
     "split_valid_bars": SPLIT_VALID_BARS_SQL,
@@ -572,7 +572,7 @@ select response_id, instrument,
 from api_responses
 """
 
-ORACLES.update({
+BY_QUERY.update({
     "rolling_features": ROLLING_FEATURES_SQL,
     "monthly_trend_summary": MONTHLY_TREND_SUMMARY_SQL,
     "price_spike_flags": PRICE_SPIKE_FLAGS_SQL,

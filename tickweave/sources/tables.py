@@ -1,4 +1,4 @@
-"""Readers for the capture tables and the two reference tables, with explicit schemas.
+"""Readers for the capture tables and the two lookup tables (feeds, instruments), with explicit schemas.
 
 A table whose stored types differ from these schemas fails the read instead of
 being coerced.  ``base`` is a folder holding ``<name>.parquet``.
