@@ -111,3 +111,25 @@ def test_sliding_windows_and_pairs_equal_batch(spark, streamed):
     got_pairs = spark.read.parquet(f"{streamed}/pairs").collect()
     ok, why = same(got_pairs, want_pairs)
     assert ok, why
+
+
+def test_consume_topics_resumes_without_loss_or_repeats(spark, sf01):
+    work = tempfile.mkdtemp(prefix="consume-test-")
+    src = os.path.join(work, "messages")
+    staging = os.path.join(work, "staging")
+    os.makedirs(src)
+    os.makedirs(staging)
+    paths = _split_messages(sf01, staging, 3)
+    topics = [r[0] for r in spark.read.parquet(f"{sf01}/feeds.parquet").filter("topic is not null")
+              .select("topic").distinct().collect()]
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    os.rename(paths[0], os.path.join(src, os.path.basename(paths[0])))
+    qs.consume_topics(spark, src, topics, out, ck, max_files=1).awaitTermination()
+    for p in paths[1:]:
+        os.rename(p, os.path.join(src, os.path.basename(p)))
+    qs.consume_topics(spark, src, topics, out, ck, max_files=1).awaitTermination()
+    qs.consume_topics(spark, src, topics, out, ck, max_files=1).awaitTermination()
+    got = spark.read.schema(tables.SCHEMAS["messages"]).parquet(out)
+    want = spark.read.parquet(f"{sf01}/messages.parquet").filter(F.col("topic").isin(topics))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
