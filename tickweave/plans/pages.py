@@ -144,8 +144,14 @@ def history_backfill(spark: SparkSession, base: str, store_path: str | None = No
 
 def daily_returns(spark: SparkSession, base: str, start: str = DEFAULT_START, instruments=None) -> DataFrame:
     """Per instrument and day since ``start``: clean close from history pages, one-session return and
-    the mean close of this and the four previous sessions (null until five exist)."""
-    valid = history_rows(spark, base).filter(F.col("reason").isNull())
+    the mean close of this and the four previous sessions (null until five exist).
+
+    A history row counts when its date and close parse and its high is not below
+    its low; other cells that fail to parse only leave their own value empty.
+    """
+    rows = history_rows(spark, base)
+    valid = rows.filter(F.col("day").isNotNull() & F.col("close").isNotNull()
+                        & ~F.coalesce(F.col("high") < F.col("low"), F.lit(False)))
     if instruments is not None:
         valid = valid.filter(F.col("instrument").isin(list(instruments)))
     b = latest_page_bars(valid).filter(F.col("day") >= F.lit(start).cast("date"))
