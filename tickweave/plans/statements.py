@@ -592,3 +592,21 @@ BY_QUERY.update({
     "streaming_daily_bars": STREAMING_DAILY_BARS_SQL,
     "extract_api_quotes": EXTRACT_API_QUOTES_SQL,
 })
+
+
+def _packed(fields) -> str:
+    parts = ", ".join(f"case when {_field(n)} is not null then '\"{n}\":' || to_json({_field(n)}) end"
+                      for n in fields)
+    return f"'{{' || concat_ws(',', {parts}) || '}}'"
+
+
+DECODE_MESSAGES_SQL = (
+    "with decoded as (" + TYPED_MESSAGES.split("with decoded as (", 1)[1].split("),\nq_text", 1)[0] + ") "
+    "select topic, partition, \"offset\", instrument, kind, "
+    "case when derr is null and kind = 'quote' then "
+    + _packed(("price", "change", "percentChange", "datetime")) +
+    " when derr is null and kind = 'history' then "
+    + _packed(("date", "last", "open", "high", "low", "volume", "percent")) +
+    " end as fields_json, derr as error from decoded")
+
+BY_QUERY["decode_messages"] = DECODE_MESSAGES_SQL
