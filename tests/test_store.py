@@ -73,3 +73,14 @@ def test_published_messages_round_trip(spark, sf01):
     back = store.read_published(spark, folder)
     assert back.count() == 2 * m.count()
     assert back.subtract(m).count() == 0
+
+
+def test_upsert_keeps_rows_of_a_null_partition(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-null-"), "bars")
+    first = [(None, dt.date(2024, 1, 2), 1.0, T, 1), (None, dt.date(2024, 1, 3), 2.0, T, 2)]
+    store.upsert(rows(spark, first), path, ["instrument", "day"], ["seen_at", "seq"], ["instrument"])
+    newer = [(None, dt.date(2024, 1, 3), 5.0, T + dt.timedelta(hours=1), 3)]
+    assert store.upsert(rows(spark, newer), path, ["instrument", "day"], ["seen_at", "seq"], ["instrument"]) == 1
+    got = sorted((r["day"], r["close"]) for r in spark.read.parquet(path).collect())
+    assert got == [(dt.date(2024, 1, 2), 1.0), (dt.date(2024, 1, 3), 5.0)]
+    assert store.upsert(rows(spark, newer), path, ["instrument", "day"], ["seen_at", "seq"], ["instrument"]) == 0

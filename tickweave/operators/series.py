@@ -188,7 +188,9 @@ def activity_sessions(quotes: DataFrame, gap_seconds: int = 600, bucket_seconds:
     b = b.withColumn("_bstart", F.coalesce(F.col("_last_inner"), F.when(F.col("_first_start"), F.col("_lo"))))
     b = b.withColumn("_carry", F.last("_bstart", ignorenulls=True).over(
         w_b.rowsBetween(Window.unboundedPreceding, -1)))
-    q = q.join(b.select("instrument", "_b", "_first_start", "_carry"), on=["instrument", "_b"])
+    b = b.select(F.col("instrument").alias("_bi"), F.col("_b").alias("_bb"), "_first_start", "_carry")
+    same_bucket = F.col("instrument").eqNullSafe(F.col("_bi")) & (F.col("_b") == F.col("_bb"))
+    q = q.join(b, same_bucket).drop("_bi", "_bb")
     is_start = F.col("_start") | (F.col("_prev").isNull() & F.col("_first_start"))
     q = q.withColumn("_is_start", is_start)
     running = F.last(F.when(F.col("_is_start"), F.col("ts")), ignorenulls=True).over(

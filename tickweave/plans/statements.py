@@ -610,3 +610,108 @@ DECODE_MESSAGES_SQL = (
     " end as fields_json, derr as error from decoded")
 
 BY_QUERY["decode_messages"] = DECODE_MESSAGES_SQL
+
+
+_ALL_RAW = ("price", "change", "percentChange", "datetime", "date", "last", "open", "high", "low", "volume",
+            "percent", "indice", "time")
+
+# Archive files: one row per array element with its position, or one error row per corrupt file.
+ARCHIVE_RECORDS = (
+    "with files as (select path, modified_at, case when starts_with(content, chr(65279)) then substr(content, 2) "
+    "else content end as c from archive_files), "
+    "arrays as (select path, modified_at, json_extract(c, '$[*]') as arr from files "
+    "where json_valid(c) and json_type(c) = 'ARRAY'), "
+    "elements as (select path, modified_at, generate_subscripts(arr, 1) - 1 as pos, unnest(arr) as elem "
+    "from arrays), "
+    "records as (select path, modified_at, cast(pos as int) as pos, "
+    "case when json_exists(elem, '$.indice') then 'board' when json_exists(elem, '$.price') then 'quote' "
+    "else 'history' end as kind, "
+    + ", ".join(f"json_extract_string(elem, '$.{n}') as \"{n}\"" for n in _ALL_RAW)
+    + ", cast(null as varchar) as error from elements), "
+    "corrupt as (select path, modified_at, cast(null as int) as pos, cast(null as varchar) as kind, "
+    + ", ".join(f"cast(null as varchar) as \"{n}\"" for n in _ALL_RAW)
+    + ", 'corrupt_file' as error from files where trim(c) <> '' "
+    "and not coalesce(json_valid(c) and json_type(c) = 'ARRAY', false)), "
+    "archive_rows as (select * from records union all select * from corrupt) ")
+
+READ_JSON_ARCHIVE_SQL = (ARCHIVE_RECORDS + "select path, pos, kind, "
+                         + ", ".join(f"\"{n}\"" for n in _ALL_RAW) + ", error from archive_rows")
+
+ARCHIVE_TO_BARS_SQL = (
+    ARCHIVE_RECORDS + ", h_text as (select r.path, r.pos, r.modified_at, f.instrument, f.start_date, f.group_sep, "
+    "f.decimal_sep, f.date_format, "
+    f"nullif({_trim('r.date')}, '') as s_day, "
+    + ", ".join(f"{_body('r.' + src)} as s_{name}" for name, src in BAR_NUMBERS.items())
+    + f", nullif({_trim('r.volume')}, '') as s_volume "
+    "from archive_rows r join feeds f on f.kind = 'history' and f.file = regexp_extract(r.path, '[^/]*$') "
+    "where r.error is null and r.kind = 'history'), "
+    "h_marked as (select *, " + ", ".join(f"{_marked('s_' + n)} as m_{n}" for n in BAR_NUMBERS) + " from h_text), "
+    "h_values as (select *, " + ", ".join(f"{_number('m_' + n)} as {n}" for n in BAR_NUMBERS)
+    + f", {_volume('s_volume')} as volume, {_date('s_day')} as day from h_marked), "
+    "valid as (select * from h_values where day is not null and close is not null "
+    "and not (s_day is not null and day is null) "
+    + "".join(f"and not (s_{n} is not null and {n} is null) " for n in BAR_NUMBERS)
+    + "and not (s_volume is not null and s_volume <> '-' and volume is null) and not coalesce(high < low, false) "
+    "and day >= coalesce(start_date, date '2015-01-01')) "
+    "select instrument, day, b.open as open, b.high as high, b.low as low, b.close as close, b.volume as volume, "
+    "b.pct as pct, b.seen_at as seen_at from (select instrument, day, arg_max(struct_pack(open := open, "
+    "high := high, low := low, close := close, volume := volume, pct := pct, seen_at := modified_at), "
+    "struct_pack(a := modified_at, b := path, c := pos, d := close, e := open, f := high, g := low, h := volume, "
+    "i := pct)) as b from valid group by 1, 2)")
+
+TYPE_BOARD_RECORDS_SQL = (
+    ARCHIVE_RECORDS + ", b_text as (select path, pos, indice, ',' as group_sep, '.' as decimal_sep, "
+    + ", ".join(f"{_body(src)} as s_{name}" for name, src in
+                (("price", "\"last\""), ("high", "high"), ("low", "low"), ("change", "change"), ("pct", "percent")))
+    + f", nullif({_trim('time')}, '') as s_ts, nullif({_trim('date')}, '') as s_day "
+    "from archive_rows where error is null and kind = 'board'), "
+    "b_marked as (select *, " + ", ".join(f"{_marked('s_' + n)} as m_{n}"
+                                          for n in ("price", "high", "low", "change", "pct")) + " from b_text), "
+    "b_values as (select *, " + ", ".join(f"{_number('m_' + n)} as {n}"
+                                          for n in ("price", "high", "low", "change", "pct"))
+    + f", {_timestamp('s_ts')} as ts, cast(try_strptime(s_day, '%Y-%m-%d') as date) as capture_day "
+    "from b_marked) "
+    "select path, pos, indice, i.instrument, ts, capture_day, price, high, low, change, pct, "
+    "case " + " ".join(f"when s_{n} is not null and {n} is null then 'bad_number'"
+                       for n in ("price", "high", "low", "change", "pct"))
+    + " when s_ts is not null and ts is null then 'bad_time' "
+    "when s_day is not null and capture_day is null then 'bad_date' end as error "
+    "from b_values left join instruments i on i.display_name = indice")
+
+QUOTE_BURST_SESSIONS_SQL = _typed(
+    ", flagged as (select *, case when lag(ts) over w is null or ts > lag(ts) over w + interval 10 minute "
+    "then 1 else 0 end as starts from latest_quote_per_tick window w as (partition by instrument order by ts)), "
+    "numbered as (select *, sum(starts) over (partition by instrument order by ts rows between unbounded "
+    "preceding and current row) as sid from flagged) "
+    "select instrument, min(ts) as session_start, max(ts) as session_end, count(*) as quotes, "
+    "arg_min(price, ts) as first_price, arg_max(price, ts) as last_price from numbered group by instrument, sid")
+
+BARS_DOCUMENT_SYNC_SQL = _typed("select instrument, day, close, seen_at, seq from latest_bar_per_day")
+
+RAW_QUOTE_ARCHIVE_SQL = _typed(
+    "select topic, partition, \"offset\", instrument, cast(timezone('UTC', \"timestamp\") as date) as day, "
+    + ", ".join(f"json_extract_string(value, '$.{n}') as \"{n}\"" for n in ("price", "change", "percentChange",
+                                                                           "datetime"))
+    + " from (select distinct on (topic, partition, \"offset\") * from decoded "
+    "where kind = 'quote' and derr is null)")
+
+SCALE_FEATURES_SQL = _typed(
+    ", stats as (select instrument, count(*) as fit_rows, avg(ret) as ret_mean, stddev_samp(ret) as ret_sd, "
+    "avg(cast(range as double)) as range_mean, stddev_samp(cast(range as double)) as range_sd "
+    "from fluctuation_features where day < date '2023-01-01' group by instrument) "
+    "select f.instrument, f.day, "
+    "case when f.ret is null or s.fit_rows is null then null when s.ret_sd is null or s.ret_sd = 0 then 0.0 "
+    "else (f.ret - s.ret_mean) / s.ret_sd end as z_ret, "
+    "case when f.range is null or s.fit_rows is null then null when s.range_sd is null or s.range_sd = 0 "
+    "then 0.0 else (cast(f.range as double) - s.range_mean) / s.range_sd end as z_range "
+    "from fluctuation_features f left join stats s on f.instrument = s.instrument")
+
+BY_QUERY.update({
+    "read_json_archive": READ_JSON_ARCHIVE_SQL,
+    "archive_to_bars": ARCHIVE_TO_BARS_SQL,
+    "type_board_records": TYPE_BOARD_RECORDS_SQL,
+    "quote_burst_sessions": QUOTE_BURST_SESSIONS_SQL,
+    "bars_document_sync": BARS_DOCUMENT_SYNC_SQL,
+    "raw_quote_archive": RAW_QUOTE_ARCHIVE_SQL,
+    "scale_features": SCALE_FEATURES_SQL,
+})

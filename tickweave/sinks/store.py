@@ -35,6 +35,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null keys as equal (a null partition value is still a partition)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partition_by: list[str]) -> int:
     """Upsert ``df`` into the store at ``path``; the greatest ``order`` wins per key.
 
@@ -47,28 +58,30 @@ def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partitio
         return 0
     values = [c for c in df.columns if c not in keys + order]
     incoming = keep_latest(df, keys, order, values)
+    # Read stored data with the incoming types: a partition column holding only nulls has no type of its own.
+    schema = incoming.schema
     if not exists(spark, path):
         staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
         incoming.write.partitionBy(*partition_by).parquet(staged)
-        spark.read.parquet(staged).write.partitionBy(*partition_by).parquet(path)
+        spark.read.schema(schema).parquet(staged).write.partitionBy(*partition_by).parquet(path)
         remove_own(spark, staged)
-        return spark.read.parquet(path).count()
-    stored = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path).count()
+    stored = spark.read.schema(schema).parquet(path)
     cols = keys + order + values
     current = stored.select(*keys, F.struct(*order, *values).alias("_cur"))
     candidate = incoming.select(*cols, F.struct(*order, *values).alias("_new"))
-    changed = (candidate.join(current, on=keys, how="left")
+    changed = (join_null_safe(candidate, current, keys, "left")
                .filter(F.col("_cur").isNull() | (F.col("_new") > F.col("_cur")))
                .select(*cols))
     n_changed = changed.count()
     if n_changed == 0:
         return 0
     touched = changed.select(*partition_by).distinct()
-    merged = keep_latest(stored.join(touched, on=partition_by, how="left_semi").select(*cols)
+    merged = keep_latest(join_null_safe(stored, touched, partition_by, "left_semi").select(*cols)
                          .unionByName(changed), keys, order, values)
     staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     merged.write.partitionBy(*partition_by).parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spark.read.schema(schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     remove_own(spark, staged)
     return n_changed
