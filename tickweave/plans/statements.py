@@ -715,3 +715,25 @@ BY_QUERY.update({
     "raw_quote_archive": RAW_QUOTE_ARCHIVE_SQL,
     "scale_features": SCALE_FEATURES_SQL,
 })
+
+
+TRAINING_SET_SQL = _typed(
+    _ALIGNED + ", g as (select day, close, ret, lag(ret, 1) over w as ret_lag_1, "
+    "case when count(ret) over w5 = 5 then stddev_samp(ret) over w5 end as vol_5, "
+    "lead(day) over w as label_day, lead(close) over w as label_close from fluctuation_features "
+    "where instrument = 'gold' window w as (order by day), "
+    "w5 as (order by day rows between 4 preceding and current row)), "
+    "f as (select day, max(case when factor = 'oil' then factor_ret end) as oil_ret, "
+    "max(case when factor = 'dxy' then factor_ret end) as dxy_ret, "
+    "max(case when factor = 'spx' then factor_ret end) as spx_ret from aligned group by day), "
+    "p as (select g.*, f.oil_ret, f.dxy_ret, f.spx_ret, "
+    "case when g.close <> 0 then cast(g.label_close - g.close as double) / abs(cast(g.close as double)) end "
+    "as label, case when g.day < date '2023-01-01' then 'train' when g.day < date '2023-07-01' then 'valid' "
+    "else 'test' end as split, case when g.label_day < date '2023-01-01' then 0 "
+    "when g.label_day < date '2023-07-01' then 1 else 2 end as label_rank from g left join f on g.day = f.day) "
+    "select day, close, label, label_close, label_day, split from p where label is not null and close <> 0 "
+    "and label_rank <= case split when 'train' then 0 when 'valid' then 1 else 2 end "
+    "and ret is not null and ret_lag_1 is not null and vol_5 is not null and oil_ret is not null "
+    "and dxy_ret is not null and spx_ret is not null")
+
+BY_QUERY["training_set"] = TRAINING_SET_SQL
