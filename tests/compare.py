@@ -21,6 +21,10 @@ def duck(base: str, sql: str) -> list[tuple]:
 
 
 def norm(v):
+    if isinstance(v, dict):
+        return ("row",) + tuple(norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return ("row",) + tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,7 +49,13 @@ def rows_of_spark(df) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v[0], float(f"{v[1]:.6g}")) if v[0] == "n" else v for v in row)
+    def k(v):
+        if v[0] == "n":
+            return (v[0], float(f"{v[1]:.6g}"))
+        if v[0] == "row":
+            return ("row",) + tuple(k(x) for x in v[1:])
+        return v
+    return tuple(k(v) for v in row)
 
 
 def _close(x, y):
@@ -55,6 +65,9 @@ def _close(x, y):
         if u[0] == "n" and v[0] == "n":
             if not math.isclose(u[1], v[1], rel_tol=1e-7, abs_tol=1e-9):
                 return False
+        elif u[0] == "row" and v[0] == "row":
+            if not _close(u[1:], v[1:]):
+                return False
         elif u != v:
             return False
     return True

@@ -737,3 +737,29 @@ TRAINING_SET_SQL = _typed(
     "and dxy_ret is not null and spx_ret is not null")
 
 BY_QUERY["training_set"] = TRAINING_SET_SQL
+
+
+UPSERT_BAR_DOCUMENTS_SQL = _typed(
+    "select instrument || '|' || strftime(day, '%Y-%m-%d') as _id, instrument, day, "
+    "struct_pack(open := open, high := high, low := low, close := close) as price, volume, pct "
+    "from latest_bar_per_day")
+
+QUOTE_PAIR_JOIN_SQL = _typed(
+    _DEDUP + ", kept as (select instrument, ts, price from judged where kept) "
+    "select g.ts as gold_ts, d.ts as dxy_ts, g.price as gold_price, d.price as dxy_price "
+    "from kept g join kept d on g.instrument = 'gold' and d.instrument = 'dxy' "
+    "and abs(epoch_us(g.ts) - epoch_us(d.ts)) <= 60000000")
+
+SLIDING_QUOTE_VOLATILITY_SQL = _typed(
+    _DEDUP + ", kept as (select instrument, ts, price from judged where kept), "
+    "windows as (select instrument, price, to_timestamp((floor(epoch_us(ts) / 900000000) - k) * 900) "
+    "as window_start from kept, (select unnest(range(4)) as k)) "
+    "select instrument, window_start, count(*) as quotes, avg(cast(price as double)) as mean_price, "
+    "stddev_samp(cast(price as double)) as sd_price, cast(max(price) - min(price) as decimal(18,4)) as spread "
+    "from windows group by 1, 2")
+
+BY_QUERY.update({
+    "upsert_bar_documents": UPSERT_BAR_DOCUMENTS_SQL,
+    "quote_pair_join": QUOTE_PAIR_JOIN_SQL,
+    "sliding_quote_volatility": SLIDING_QUOTE_VOLATILITY_SQL,
+})
