@@ -28,7 +28,8 @@ def consume_topics(spark: SparkSession, base: str, root: str | None = None) -> D
     return spark.read.schema(tables.SCHEMAS["messages"]).parquet(f"{root}/out")
 
 
-def run_clean_quotes(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> str:
+def run_clean_quotes(spark: SparkSession, base: str, root: str | None = None,
+                     max_files: int | None = qs.BATCH_FILES) -> str:
     """Run the clean-quote stream over the messages; returns the folder holding its tables."""
     root = root or session.run_folder(spark, "clean-quotes")
     q = qs.clean_quotes(spark, _messages_path(base), tables.read(spark, base, "feeds"), root, max_files)
