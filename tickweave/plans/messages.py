@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions import parsing
 from tickweave.operators import records, series
 from tickweave.sources import tables
 
@@ -97,9 +98,48 @@ def hourly_quote_bars(spark: SparkSession, base: str) -> DataFrame:
     return series.hourly_bars(latest_quote_per_tick(spark, base))
 
 
+def latest_bars_and_quotes(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The latest capture of every history bar and every quote, from one scan of the messages.
+
+    Quote and history messages are typed together (each row only has the fields
+    of its kind) and reduced by one partial aggregation keyed by instrument, kind
+    and bar day or quote time.  The kind is read back from the aggregate rather
+    than filtered on the grouping key, so both results share that scan and that
+    shuffle instead of each reading the messages again.
+    """
+    d = decoded(spark, base).filter(F.col("kind").isin("quote", "history") & F.col("error").isNull())
+    fields = [parsing.number("price"), parsing.number("change"), parsing.number("q_pct", "percentChange"),
+              parsing.timestamp("ts", "datetime"), parsing.date("day", "date"), parsing.number("close", "last"),
+              parsing.number("open"), parsing.number("high"), parsing.number("low"), parsing.volume("volume"),
+              parsing.number("pct", "percent")]
+    keep = ["instrument", "kind", "seen_at", "seq", "group_sep", "decimal_sep", "date_format", "error"]
+    t = parsing.type_fields(d.select(*keep, *records.QUOTE_FIELDS, *records.HISTORY_FIELDS), fields,
+                            [c for c in keep if c not in ("group_sep", "decimal_sep", "date_format", "error")])
+    is_quote = F.col("kind") == "quote"
+    reason = F.when(is_quote, records.quote_reason()).otherwise(records.bar_reason())
+    v = t.withColumn("reason", reason).filter(F.col("reason").isNull())
+    key = F.when(is_quote, F.col("ts")).otherwise(F.col("day").cast("timestamp"))
+    packed = [F.when(is_quote, F.col("price")).otherwise(F.col("close")).alias("v1"),
+              F.when(is_quote, F.col("change")).otherwise(F.col("open")).alias("v2"),
+              F.when(is_quote, F.col("q_pct")).otherwise(F.col("high")).alias("v3"),
+              F.col("low").alias("v4"), F.col("volume").alias("v5"), F.col("pct").alias("v6")]
+    v = v.select("instrument", "kind", key.alias("k"), "seen_at", "seq", *packed)
+    best = series.keep_latest(v.withColumn("_kind", F.col("kind")), ["instrument", "kind", "k"],
+                              ["seen_at", "seq"], ["v1", "v2", "v3", "v4", "v5", "v6", "_kind"])
+    bars = best.filter(F.col("_kind") == "history").select(
+        "instrument", F.col("k").cast("date").alias("day"), F.col("v2").alias("open"), F.col("v3").alias("high"),
+        F.col("v4").alias("low"), F.col("v1").alias("close"), F.col("v5").alias("volume"), F.col("v6").alias("pct"),
+        "seen_at", "seq")
+    quotes = best.filter(F.col("_kind") == "quote").select(
+        "instrument", F.col("k").alias("ts"), F.col("v1").alias("price"), F.col("v2").alias("change"),
+        F.col("v3").alias("pct"), "seen_at", "seq")
+    return bars, quotes
+
+
 def merged_bars(spark: SparkSession, base: str) -> DataFrame:
-    """One daily series per instrument from history messages and live quotes."""
-    return series.merge_bars(latest_bar_per_day(spark, base), quotes_to_daily_bars(spark, base))
+    """One daily series per instrument from history messages and live quotes (one scan of the messages)."""
+    bars, quotes = latest_bars_and_quotes(spark, base)
+    return series.merge_bars(bars, series.quotes_to_daily_bars(quotes))
 
 
 def merge_history_and_live_bars(spark: SparkSession, base: str) -> DataFrame:
