@@ -131,7 +131,9 @@ def history_backfill(spark: SparkSession, base: str, store_path: str | None = No
     ingest report is written beside them.
     """
     root = store_path or session.run_folder(spark, "bars-store")
-    rows = history_rows(spark, base)
+    # Extracted rows are written once to the checkpoint folder: the quarantine, the
+    # bars and the upsert all read them, and the pages are parsed only once.
+    rows = session.cut_lineage(history_rows(spark, base))
     (rows.filter(F.col("reason").isNotNull())
      .select("page_id", "row_no", "instrument", "day", "close", "reason")
      .write.mode("append").parquet(f"{root}/quarantine"))
