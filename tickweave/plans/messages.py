@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave import session
 from tickweave.functions import parsing
 from tickweave.operators import records, series
 from tickweave.sources import tables
@@ -47,8 +48,13 @@ def type_history_records(spark: SparkSession, base: str) -> DataFrame:
                                           "low", "close", "volume", "pct", "error")
 
 
-def split_valid_bars(spark: SparkSession, base: str) -> DataFrame:
-    return typed_bars(spark, base).select("topic", "partition", "offset", "instrument", "day", "close", "reason")
+def split_valid_bars(spark: SparkSession, base: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed history messages with their first rejection reason; rejected rows also go to a quarantine table."""
+    rows = typed_bars(spark, base).select("topic", "partition", "offset", "instrument", "day", "close", "reason",
+                                          "seen_at")
+    path = quarantine_path or f"{session.run_folder(spark, 'bar-quarantine')}/rejected"
+    rows.filter(F.col("reason").isNotNull()).write.mode("append").parquet(path)
+    return rows.drop("seen_at")
 
 
 def split_valid_quotes(spark: SparkSession, base: str) -> DataFrame:

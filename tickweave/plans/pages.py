@@ -58,19 +58,24 @@ def ingest_report(spark: SparkSession, base: str) -> DataFrame:
     return pages.ingest_report(routed(spark, base))
 
 
-def live_quote_capture(spark: SparkSession, base: str, sink: str | None = None, path: str | None = None,
+def live_quote_capture(spark: SparkSession, base: str, sink: str = "parquet", path: str | None = None,
                        options: dict | None = None) -> DataFrame:
     """Quote messages from quote pages with a header block, as the live collector publishes them.
 
-    When ``sink`` is given the messages are also written there grouped by topic
-    (Kafka with ``acks=all``, or a Parquet folder); a failed write fails the job.
+    The messages are written grouped by topic: to Kafka (``sink='kafka'``, every
+    replica acknowledging) or to a Parquet folder partitioned by topic (by default
+    a fresh run folder, read back here).  A failed write fails the job.
     """
     q = pages.extract_quotes(routed(spark, base), passthrough=("page_id", "instrument", "topic", "kind"))
     q = q.filter(F.col("header"))
     m = records.encode_messages(q).select("page_id", "topic", "key", "value")
-    if sink:
-        store.publish_messages(m, sink, path, options)
-    return m
+    if sink == "kafka":
+        store.publish_messages(m, sink, None, options)
+        return m
+    path = path or f"{session.run_folder(spark, 'quote-messages')}/messages"
+    m.write.mode("append").partitionBy("topic").parquet(path)
+    return spark.read.schema("page_id bigint, key string, value string, topic string").parquet(path) \
+        .select("page_id", "topic", "key", "value")
 
 
 def encode_messages(spark: SparkSession, base: str) -> DataFrame:
