@@ -46,10 +46,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partition_by: list[str]) -> int:
+def _sorted(df: DataFrame, partition_by, sort_by) -> DataFrame:
+    # Partition columns first, so the writer's own ordering by partition is already met.
+    return df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
+
+
+def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partition_by: list[str],
+           sort_by: tuple[str, ...] = ()) -> int:
     """Upsert ``df`` into the store at ``path``; the greatest ``order`` wins per key.
 
-    Returns the number of keys that changed.  Values of columns outside ``keys``
+    Rows inside each written file are ordered by ``sort_by`` (e.g. to group an
+    archive partitioned by day by instrument).  Returns the number of keys that changed.  Values of columns outside ``keys``
     and ``order`` break ties of equal order, greatest first, so the result does
     not depend on the order of writes.
     """
@@ -62,7 +69,7 @@ def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partitio
     schema = incoming.schema
     if not exists(spark, path):
         staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        incoming.write.partitionBy(*partition_by).parquet(staged)
+        _sorted(incoming, partition_by, sort_by).write.partitionBy(*partition_by).parquet(staged)
         spark.read.schema(schema).parquet(staged).write.partitionBy(*partition_by).parquet(path)
         remove_own(spark, staged)
         return spark.read.schema(schema).parquet(path).count()
@@ -80,7 +87,7 @@ def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partitio
     merged = keep_latest(join_null_safe(stored, touched, partition_by, "left_semi").select(*cols)
                          .unionByName(changed), keys, order, values)
     staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    merged.write.partitionBy(*partition_by).parquet(staged)
+    _sorted(merged, partition_by, sort_by).write.partitionBy(*partition_by).parquet(staged)
     (spark.read.schema(schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     remove_own(spark, staged)
