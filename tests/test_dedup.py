@@ -26,6 +26,7 @@ def brute(rows, delay):
 
 
 def make_rows():
+    """Quotes made up for the test: steady arrivals, some far behind, redeliveries and stored copies."""
     rng = random.Random(3)
     rows = []
     seq = 0
