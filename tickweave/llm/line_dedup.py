@@ -54,8 +54,9 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col:
             .select(F.col(id_col).alias("holder"), F.explode(distinct_keys(F.col(text_col))).alias("key")))
     shared = (held.groupBy("key", "holder").agg(F.lit(1).alias("one"))
               .groupBy("key").agg(F.count("one").alias("holders"), F.max("holder").alias("keeper"))
-              .filter(F.col("holders") >= min_docs).select("key", "keeper"))
-    dropped = (held.join(shared, "key").filter(F.col("holder") < F.col("keeper"))
+              .filter(F.col("holders") >= min_docs).select(F.base64("key").alias("shared_key"), "keeper"))
+    # Joined by another form of the key: both sides are then shuffled for the join, and Spark can split frequent keys.
+    dropped = (held.join(shared, F.base64("key") == F.col("shared_key")).filter(F.col("holder") < F.col("keeper"))
                .groupBy("holder").agg(F.collect_set("key").alias("dropped")))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("holder"))
     return (rows.join(dropped, "holder", "left")

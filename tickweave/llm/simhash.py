@@ -143,6 +143,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col:
              .groupBy("component").agg(F.min("first").alias("least")))
     groups = (distinct.join(linked.join(names, "component").select("node", "least"),
                             F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", F.coalesce("least", "first").alias("component_id")))
-    return (prints.join(groups, "fingerprint")
+              .select(F.bitwise_not("fingerprint").alias("flipped"), F.coalesce("least", "first").alias("component_id")))
+    # Joined by another form of the fingerprint: both sides are then shuffled for the join, and Spark can split a
+    # fingerprint that very many copies share.
+    return (prints.join(groups, F.bitwise_not("fingerprint") == F.col("flipped"))
             .select(F.col("key").alias(id_col), "fingerprint", "component_id"))
