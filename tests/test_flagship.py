@@ -16,7 +16,6 @@ def _number(text, group, dec):
     if text is None:
         return None
     s = text.strip(" \t\n\r\f\v")
-    s = re.sub(r"^\((.*)\)$", r"\1", s)
     s = re.sub(r"^\+", "", s)
     s = re.sub(r"%$", "", s)
     if s == "":
@@ -105,7 +104,7 @@ def test_history_backfill_matches_plain_python(spark, sf01):
                     (("close", "last"), ("open", "open"), ("high", "high"), ("low", "low"), ("pct", "percent"))}
             vol, vol_bad = _volume(r["volume"])
             bad = (r["date"] and r["date"].strip() and day is None) or vol_bad or any(
-                r[src] is not None and r[src].strip(" \t\n\r\f\v") not in ("", "()", "%", "+") and nums[k] is None
+                r[src] is not None and r[src].strip(" \t\n\r\f\v") != "" and nums[k] is None
                 for k, src in (("close", "last"), ("open", "open"), ("high", "high"), ("low", "low"),
                                ("pct", "percent")))
             if bad or day is None or nums["close"] is None:

@@ -1,5 +1,6 @@
 """The clean-quote stream, run in several micro-batches with a restart, equals the batch jobs."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -14,6 +15,8 @@ from tickweave.plans import messages
 from tickweave.sources import tables
 from tickweave.streaming import quotes as qs
 
+BASE = dt.datetime(2024, 1, 3, 12)
+
 
 def _split_messages(base, folder, parts):
     """Write the messages in arrival order as ``parts`` files, cut where the broker time changes."""
@@ -65,8 +68,8 @@ def test_kept_quotes_equal_batch(spark, sf01, streamed):
 
 
 def test_daily_bars_equal_batch_rollup(spark, sf01, streamed):
-    got = qs.read_table(spark, streamed, "daily_bars").select("instrument", "day", "open", "high", "low", "close",
-                                                             "quotes").collect()
+    got = qs.read_daily_bars(spark, f"{streamed}/daily_bars").select("instrument", "day", "open", "high", "low", "close",
+                                                                      "quotes").collect()
     kept = messages.dedup_quote_stream_batch(spark, sf01)
     want = (kept.groupBy("instrument", F.to_date("ts").alias("day"))
             .agg(F.min_by("price", "ts"), F.max("price"), F.min("price"), F.max_by("price", "ts"), F.count("*"))
@@ -133,3 +136,48 @@ def test_consume_topics_resumes_without_loss_or_repeats(spark, sf01):
     want = spark.read.parquet(f"{sf01}/messages.parquet").filter(F.col("topic").isin(topics))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _messages(spark, rows):
+    """Made-up quotes of gold: (minute of arrival, minute of the quote, offset)."""
+    return spark.createDataFrame(
+        [("gold-data", 0, offset, BASE + dt.timedelta(minutes=seen), "k",
+          '{"price": "1.5", "datetime": "%s"}' % (BASE + dt.timedelta(minutes=at)).strftime("%Y-%m-%dT%H:%M:%SZ"))
+         for seen, at, offset in rows], tables.SCHEMAS["messages"])
+
+
+def _gold(spark):
+    return spark.createDataFrame([("u", "gold", "quote", "gold-data", "gold.json", None, ".", ",", None)],
+                                 tables.SCHEMAS["feeds"])
+
+
+@pytest.mark.parametrize("slice_messages", [1_000_000, 2000, 900])
+def test_interleaved_files_give_the_batch_result(spark, sf001, slice_messages):
+    work = tempfile.mkdtemp(prefix="order-test-")
+    stored = spark.read.parquet(f"{sf001}/messages.parquet")
+    for half in (0, 1):
+        stored.filter(F.col("offset") % 2 == half).write.mode("append").parquet(f"{work}/messages")
+    qs.clean_quotes_by_arrival(spark, f"{work}/messages", tables.read(spark, sf001, "feeds"), f"{work}/out", slice_messages)
+    got = qs.read_table(spark, f"{work}/out", "quotes").select("instrument", "ts", "price", "seen_at", "seq").collect()
+    ok, why = same(got, messages.dedup_quote_stream_batch(spark, sf001).collect())
+    assert ok, why
+
+
+def test_a_repeated_tick_stays_one_state_row_and_disorder_stops_the_stream(spark):
+    root = tempfile.mkdtemp(prefix="state-test-")
+    for i in range(5):
+        qs.clean_quote_batch(_messages(spark, [(i, 0, i)]), i, _gold(spark), root)
+    assert spark.read.parquet(f"{root}/state/v=4").filter("ts is not null").count() == 1
+    assert spark.read.parquet(f"{root}/late").count() == 0
+    assert qs.read_table(spark, root, "quotes").count() == 1
+    with pytest.raises(ValueError, match="arrival order"):
+        qs.clean_quote_batch(_messages(spark, [(2, 1, 9)]), 5, _gold(spark), root)
+
+
+def test_a_retried_batch_counts_once_in_the_daily_bars(spark):
+    root = tempfile.mkdtemp(prefix="retry-test-")
+    qs.clean_quote_batch(_messages(spark, [(0, 0, 0), (1, 1, 1)]), 0, _gold(spark), root)
+    for _ in range(2):
+        qs.clean_quote_batch(_messages(spark, [(5, 4, 2)]), 1, _gold(spark), root)
+    bar = qs.read_daily_bars(spark, f"{root}/daily_bars").collect()
+    assert [(r["instrument"], r["quotes"]) for r in bar] == [("gold", 3)]

@@ -42,10 +42,11 @@ def ascii_trim(c: Column) -> Column:
     return F.regexp_replace(c, f"^{_ASCII_WS}+|{_ASCII_WS}+$", "")
 
 
-def number_body(c: Column) -> Column:
-    """Drop surrounding brackets, a leading '+' and a trailing '%'; brackets never mean negative."""
+def number_body(c: Column, brackets: bool = True) -> Column:
+    """Drop surrounding brackets (if allowed), a leading '+' and a trailing '%'; brackets never mean negative."""
     s = ascii_trim(c)
-    s = F.regexp_replace(s, "^\\((.*)\\)$", "$1")
+    if brackets:
+        s = F.regexp_replace(s, "^\\((.*)\\)$", "$1")
     s = F.regexp_replace(s, "^\\+", "")
     return F.regexp_replace(s, "%$", "")
 
@@ -62,6 +63,7 @@ class Field:
     source: str
     kind: str
     code: str
+    brackets: bool = True
 
     @property
     def text(self) -> str:
@@ -72,8 +74,8 @@ class Field:
         return f"_t_{self.name}"
 
 
-def number(name: str, source: str | None = None) -> Field:
-    return Field(name, source or name, "number", "bad_number")
+def number(name: str, source: str | None = None, brackets: bool = True) -> Field:
+    return Field(name, source or name, "number", "bad_number", brackets)
 
 
 def volume(name: str, source: str | None = None) -> Field:
@@ -90,8 +92,10 @@ def date(name: str, source: str | None = None) -> Field:
 
 def _clean(f: Field) -> Column:
     src = F.col(f.source)
-    body = number_body(src) if f.kind == "number" else ascii_trim(src)
-    return _non_empty(body).alias(f.text)
+    if f.kind == "number":
+        # Signs alone are not empty text: they leave an empty body, which fails the shape check.
+        return F.when(_non_empty(ascii_trim(src)).isNotNull(), number_body(src, f.brackets)).alias(f.text)
+    return _non_empty(ascii_trim(src)).alias(f.text)
 
 
 def _marked(f: Field, group_sep: Column, decimal_sep: Column) -> list[Column]:
@@ -135,6 +139,17 @@ def _value(f: Field, date_format) -> Column:
     return _date_value(s, date_format).alias(f.name)
 
 
+def is_json(c: Column, opening: str) -> Column:
+    """True when ``c`` is one JSON value that opens with ``opening`` (``{`` or ``[``), with nothing behind it.
+
+    JSON functions stop at the end of the first value.  As a member of an object, followed by another, the text must end
+    there too: anything left over breaks the object or changes its keys.
+    """
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit(',"w":0}')))
+    return F.coalesce(F.ltrim(F.translate(c, "\t\r\n", "   ")).startswith(opening) & (keys == F.array(F.lit("v"), F.lit("w"))),
+                      F.lit(False))
+
+
 def iso_timestamp(c: Column) -> Column:
     """ISO 8601 text with a date part and a zone as a timestamp, else null."""
     s = ascii_trim(c)

@@ -50,7 +50,7 @@ def encode_messages(raw: DataFrame) -> DataFrame:
 
 def is_json_object(c: Column) -> Column:
     """True when ``c`` is valid JSON text holding an object."""
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    return parsing.is_json(c, "{")
 
 
 def decode(messages: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -108,9 +108,12 @@ def type_bars(raw: DataFrame, date_format=None, group_sep=None, decimal_sep=None
     are given.  ``error`` is ``bad_date`` or ``bad_number`` for the first failing
     field in the record order date, last, open, high, low, volume, percent.
     """
-    fields = [parsing.date("day", "date"), parsing.number("close", "last"), parsing.number("open"),
-              parsing.number("high"), parsing.number("low"), parsing.volume("volume"),
-              parsing.number("pct", "percent")]
+    def bare(name: str, source: str | None = None) -> parsing.Field:
+        return parsing.number(name, source, brackets=False)
+
+    fields = [parsing.date("day", "date"), bare("close", "last"), bare("open"),
+              bare("high"), bare("low"), parsing.volume("volume"),
+              bare("pct", "percent")]
     out = {f.name for f in fields}
     keep = [c for c in raw.columns if c not in set(HISTORY_FIELDS) | out | {"error"}]
     return parsing.type_fields(raw, fields, keep, group_sep, decimal_sep, date_format)

@@ -29,11 +29,10 @@ def consume_topics(spark: SparkSession, base: str, root: str | None = None) -> D
 
 
 def run_clean_quotes(spark: SparkSession, base: str, root: str | None = None,
-                     max_files: int | None = qs.BATCH_FILES) -> str:
+                     slice_messages: int = qs.SLICE_MESSAGES) -> str:
     """Run the clean-quote stream over the messages; returns the folder holding its tables."""
     root = root or session.run_folder(spark, "clean-quotes")
-    q = qs.clean_quotes(spark, _messages_path(base), tables.read(spark, base, "feeds"), root, max_files)
-    q.awaitTermination()
+    qs.clean_quotes_by_arrival(spark, _messages_path(base), tables.read(spark, base, "feeds"), root, slice_messages)
     return root
 
 
@@ -55,7 +54,7 @@ def raw_quote_archive(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_daily_bars(spark: SparkSession, base: str) -> DataFrame:
     root = run_clean_quotes(spark, base)
-    return qs.read_table(spark, root, "daily_bars").select("instrument", "day", "open", "high", "low", "close",
+    return qs.read_daily_bars(spark, f"{root}/daily_bars").select("instrument", "day", "open", "high", "low", "close",
                                                            "quotes")
 
 

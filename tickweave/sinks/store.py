@@ -46,7 +46,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def by_size(df: DataFrame, partition_by) -> DataFrame:
+    """Deal rows out by their output folder, so that the number of files follows the size of the data and not the number
+    of tasks; Spark splits a folder that is too large for one task."""
+    return df.hint("rebalance", *partition_by)
+
+
 def _sorted(df: DataFrame, partition_by, sort_by) -> DataFrame:
+    df = by_size(df, partition_by)
     # Partition columns first, so the writer's own ordering by partition is already met.
     return df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
 
@@ -113,7 +120,7 @@ def publish_messages(messages: DataFrame, sink: str, path: str | None = None, op
     if streaming:
         return (m.writeStream.format("parquet").partitionBy("topic").option("path", path)
                 .option("checkpointLocation", checkpoint).start())
-    m.write.mode("append").partitionBy("topic").parquet(path)
+    by_size(m, ["topic"]).write.mode("append").partitionBy("topic").parquet(path)
     return None
 
 
@@ -124,9 +131,9 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 def append_json(raw: DataFrame, path: str, partition_by=("kind",)) -> None:
     """Append records to a JSON Lines archive; earlier files are never touched."""
-    raw.write.mode("append").partitionBy(*partition_by).json(path)
+    by_size(raw, partition_by).write.mode("append").partitionBy(*partition_by).json(path)
 
 
 def save_json(raw: DataFrame, path: str, partition_by=("kind",)) -> None:
     """Replace the archive folder with a snapshot of ``raw``."""
-    raw.write.mode("overwrite").partitionBy(*partition_by).json(path)
+    by_size(raw, partition_by).write.mode("overwrite").partitionBy(*partition_by).json(path)

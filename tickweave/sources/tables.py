@@ -30,6 +30,15 @@ def path_of(base: str, name: str) -> str:
 CAPTURE_TABLES = ("captured_pages", "messages", "archive_files", "api_responses")
 
 
+def check_schema(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when stored data lacks a declared column or holds it with another type; Spark would read nulls."""
+    stored = dict(spark.read.parquet(path).dtypes)
+    declared = dict(spark.createDataFrame([], SCHEMAS[name]).dtypes)
+    wrong = {c: stored.get(c) for c, kind in declared.items() if stored.get(c) != kind}
+    if wrong:
+        raise ValueError(f"{path} does not hold the columns of {name}: found {wrong}")
+
+
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
@@ -37,6 +46,7 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     all cores (see ``session.spread``); large inputs keep their scan splits.
     """
     session.prepare(spark)
+    check_schema(spark, path_of(base, name), name)
     df = spark.read.schema(SCHEMAS[name]).parquet(path_of(base, name))
     return session.spread(df) if name in CAPTURE_TABLES else df
 
@@ -81,6 +91,7 @@ def read_pages(spark: SparkSession, path: str, since=None, until=None, streaming
     scan in batch mode and applied per micro-batch when ``streaming``.
     """
     session.prepare(spark)
+    check_schema(spark, path, "captured_pages")
     if streaming:
         df = spark.readStream.schema(SCHEMAS["captured_pages"]).parquet(stream_path(spark, path))
     else:

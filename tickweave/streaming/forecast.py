@@ -10,7 +10,7 @@ feature code, so a served feature equals the trained one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.operators import models, series
@@ -18,9 +18,8 @@ from tickweave.plans import training
 from tickweave.sinks import store
 from tickweave.streaming import quotes as qs
 
-# Sessions kept before the scored day: the longest rolling window (20) plus the
-# lags and room for the factors' holidays.
-TRAILING_DAYS = 60
+# Sessions of each instrument kept before the first scored day: the longest rolling window (20) plus lags and holidays.
+TRAILING_SESSIONS = 60
 
 KEPT_SCHEMA = ("instrument string, ts timestamp, price decimal(18,4), change decimal(18,4), pct decimal(18,4), "
                "seen_at timestamp, seq bigint, batch int")
@@ -36,13 +35,14 @@ def score_batch(kept: DataFrame, batch_id: int, history: DataFrame, model, model
     days = [r[0] for r in touched.collect()]
     if not days:
         return
-    live = spark.read.parquet(f"{root}/live_bars").withColumn("seen_at", F.col("last_ts"))
-    lo = F.date_sub(F.lit(min(days)), TRAILING_DAYS)
-    hi = F.lit(max(days))
-    recent_hist = history.filter((F.col("day") >= lo) & (F.col("day") <= hi))
-    recent_live = live.filter((F.col("day") >= lo) & (F.col("day") <= hi)).select(
-        "instrument", "day", "open", "high", "low", "close", "last_ts")
-    bars = series.merge_bars(recent_hist, recent_live)
+    live = qs.read_daily_bars(spark, f"{root}/live_bars").withColumn("seen_at", F.col("last_ts"))
+    known = F.col("day") <= F.lit(max(days))
+    bars = series.merge_bars(history.filter(known), live.filter(known).select(
+        "instrument", "day", "open", "high", "low", "close", "last_ts"))
+    # Sessions, not calendar days: a sparse series keeps its lags.
+    before = F.row_number().over(Window.partitionBy("instrument", F.col("day") < F.lit(min(days))).orderBy(F.desc("day")))
+    bars = (bars.withColumn("_before", before)
+            .filter((F.col("day") >= F.lit(min(days))) | (F.col("_before") <= TRAILING_SESSIONS)).drop("_before"))
     p = training.panel_from_bars(bars).filter(F.col("day").isin(days))
     for c in models.FEATURES:
         p = p.filter(F.col(c).isNotNull())
