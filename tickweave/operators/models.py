@@ -141,20 +141,25 @@ class NetworkModel:
 
 
 def _gradient_sums(d: DataFrame, model: NetworkModel, k: int, hidden: int) -> tuple[float, np.ndarray, ...]:
-    """One pass over the rows: loss and gradient sums of the standardised problem."""
-    z = [F.col(f"_z{i}") for i in range(k)]
-    h = model.hidden(z)
-    fwd = d.select(*z, F.col("_y"), *[hj.alias(f"_h{j}") for j, hj in enumerate(h)])
-    hc = [F.col(f"_h{j}") for j in range(hidden)]
-    fwd = fwd.select(*z, *hc, (model.output(hc) - F.col("_y")).alias("_e"))
-    e = F.col("_e")
-    aggs = [F.count(F.lit(1)), F.sum(e * e), F.sum(e)]
-    aggs += [F.sum(e * hc[j]) for j in range(hidden)]
-    deltas = [e * float(model.w2[j]) * (1 - hc[j] * hc[j]) for j in range(hidden)]
-    aggs += [F.sum(deltas[j]) for j in range(hidden)]
-    aggs += [F.sum(deltas[j] * z[i]) for j in range(hidden) for i in range(k)]
-    r = fwd.agg(*aggs).first()
-    vals = np.array([float(v or 0.0) for v in r])
+    """One pass over the rows: loss and gradient sums of the standardised problem.
+
+    The weights travel with the function as data, so Spark compiles the plan once for all iterations.
+    """
+    w1, b1, w2, b2 = model.w1, model.b1, model.w2, model.b2
+
+    def sums(batches):
+        total = np.zeros(3 + 2 * hidden + hidden * k)
+        for rows in batches:
+            z, y = rows.iloc[:, :k].to_numpy(float), rows["_y"].to_numpy(float)
+            h = np.tanh(z @ w1.T + b1)
+            e = h @ w2 + b2 - y
+            delta = e[:, None] * w2 * (1 - h * h)
+            total += np.concatenate([[len(y), e @ e, e.sum()], e @ h, delta.sum(0), (delta.T @ z).ravel()])
+        yield pd.DataFrame({"place": np.arange(len(total)), "part": total})
+
+    parts = (d.select(*[f"_z{i}" for i in range(k)], "_y").mapInPandas(sums, "place int, part double")
+             .groupBy("place").agg(F.sum("part")).orderBy("place").collect())
+    vals = np.array([r[1] for r in parts]) if parts else np.zeros(3 + 2 * hidden + hidden * k)
     n = max(vals[0], 1.0)
     loss = vals[1] / (2 * n)
     g_b2 = vals[2] / n
@@ -169,8 +174,8 @@ def fit_network(train: DataFrame, features=FEATURES, hidden: int = 8, max_iter:
     """Feed-forward network (tanh hidden units, linear output, squared loss) trained by full-batch Adam.
 
     Standardisation statistics come from one aggregation.  Each iteration sends
-    the current weights to the executors inside the expressions, sums the
-    per-row gradients with one aggregation and updates the weights on the
+    the current weights to the executors, sums the gradients of each partition
+    and then of all with one small aggregation, and updates the weights on the
     driver.  ``train`` should be materialised (for example checkpointed), since
     it is read once per iteration.
     """

@@ -14,14 +14,14 @@ FLUCT_COLUMNS = ["instrument", "day", "close", "change", "ret", "log_ret", "rang
                  "ret_lag_3", "ret_lag_5"]
 
 
-def bars(spark: SparkSession, base: str) -> DataFrame:
+def bars(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
     """The merged daily series, written once to the checkpoint folder.
 
     It holds one row per instrument and day, so its size is bounded by the
     instruments and the calendar, not by the captures; the jobs below read it
     several times without scanning the messages again.
     """
-    return session.cut_lineage(msg.merged_bars(spark, base))
+    return session.cut_lineage(msg.merged_bars(spark, base, crawls))
 
 
 def fluct(spark: SparkSession, base: str, merged: DataFrame | None = None) -> DataFrame:

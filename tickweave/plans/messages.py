@@ -19,9 +19,9 @@ from tickweave.sources import tables
 BAR_COLUMNS = ["instrument", "day", "open", "high", "low", "close", "volume", "pct"]
 
 
-def decoded(spark: SparkSession, base: str) -> DataFrame:
+def decoded(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
     """Every message with its feed, error code, raw fields and arrival order."""
-    return records.decode(tables.messages(spark, base), tables.feeds(spark, base))
+    return records.decode(tables.messages(spark, base, crawls), tables.feeds(spark, base))
 
 
 def decode_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +104,7 @@ def hourly_quote_bars(spark: SparkSession, base: str) -> DataFrame:
     return series.hourly_bars(latest_quote_per_tick(spark, base))
 
 
-def latest_bars_and_quotes(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+def latest_bars_and_quotes(spark: SparkSession, base: str, crawls: bool = False) -> tuple[DataFrame, DataFrame]:
     """The latest capture of every history bar and every quote, from one scan of the messages.
 
     Quote and history messages are typed together (each row only has the fields
@@ -113,11 +113,15 @@ def latest_bars_and_quotes(spark: SparkSession, base: str) -> tuple[DataFrame, D
     than filtered on the grouping key, so both results share that scan and that
     shuffle instead of each reading the messages again.
     """
-    d = decoded(spark, base).filter(F.col("kind").isin("quote", "history") & F.col("error").isNull())
+    d = decoded(spark, base, crawls).filter(F.col("kind").isin("quote", "history") & F.col("error").isNull())
+
+    def bare(name: str, source: str | None = None) -> parsing.Field:
+        return parsing.number(name, source, brackets=False)
+
     fields = [parsing.number("price"), parsing.number("change"), parsing.number("q_pct", "percentChange"),
-              parsing.timestamp("ts", "datetime"), parsing.date("day", "date"), parsing.number("close", "last"),
-              parsing.number("open"), parsing.number("high"), parsing.number("low"), parsing.volume("volume"),
-              parsing.number("pct", "percent")]
+              parsing.timestamp("ts", "datetime"), parsing.date("day", "date"), bare("close", "last"),
+              bare("open"), bare("high"), bare("low"), parsing.volume("volume"),
+              bare("pct", "percent")]
     keep = ["instrument", "kind", "seen_at", "seq", "group_sep", "decimal_sep", "date_format", "error"]
     t = parsing.type_fields(d.select(*keep, *records.QUOTE_FIELDS, *records.HISTORY_FIELDS), fields,
                             [c for c in keep if c not in ("group_sep", "decimal_sep", "date_format", "error")])
@@ -142,9 +146,9 @@ def latest_bars_and_quotes(spark: SparkSession, base: str) -> tuple[DataFrame, D
     return bars, quotes
 
 
-def merged_bars(spark: SparkSession, base: str) -> DataFrame:
+def merged_bars(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
     """One daily series per instrument from history messages and live quotes (one scan of the messages)."""
-    bars, quotes = latest_bars_and_quotes(spark, base)
+    bars, quotes = latest_bars_and_quotes(spark, base, crawls)
     return series.merge_bars(bars, series.quotes_to_daily_bars(quotes))
 
 

@@ -100,9 +100,9 @@ def _serve(spark: SparkSession, base: str, history: DataFrame, name: str) -> Dat
 
 
 def forecast_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Next-session forecasts served from the quote stream, history bars taken from history messages."""
+    """Next-session forecasts served from the quote stream, history bars taken from running topics and full crawls."""
     from tickweave.plans import messages
-    return _serve(spark, base, messages.latest_bar_per_day(spark, base), "forecast")
+    return _serve(spark, base, messages.latest_bars_and_quotes(spark, base, crawls=True)[0], "forecast")
 
 
 def realtime_forecast_serving(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,10 @@ selection, backtests and batch forecasts.
 
 The panel has one row per target session, so it is small whatever the size of
 the captures; it is checkpointed once and read by every fit.
+
+The running topics hold few bars of the factors before 2023.  Jobs that fit a
+model for use therefore add the messages of full history crawls (``crawls``),
+which reach back to each feed's start date.
 """
 
 from __future__ import annotations
@@ -28,13 +32,13 @@ def panel_from_bars(merged: DataFrame, target: str = TARGET, factors=features.FA
     return fl.join(fac, on="day", how="left")
 
 
-def panel(spark: SparkSession, base: str) -> DataFrame:
-    return panel_from_bars(analytics.bars(spark, base))
+def panel(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
+    return panel_from_bars(analytics.bars(spark, base, crawls))
 
 
-def training_rows(spark: SparkSession, base: str) -> DataFrame:
+def training_rows(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
     """Labelled, split training rows with their features, materialised in the checkpoint folder."""
-    t = models.training_set(panel(spark, base), models.FEATURES, VALID_FROM, TEST_FROM, 1)
+    t = models.training_set(panel(spark, base, crawls), models.FEATURES, VALID_FROM, TEST_FROM, 1)
     return session.cut_lineage(t.select(*TRAIN_COLUMNS, *models.FEATURES, "instrument"))
 
 
@@ -60,7 +64,7 @@ def fit_linear(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_tree(spark: SparkSession, base: str, max_depth: int = 4) -> DataFrame:
     """Regression tree: feature importances with the tree's depth and node count."""
-    train = _train(training_rows(spark, base))
+    train = _train(training_rows(spark, base, crawls=True))
     if _empty(train):
         return spark.createDataFrame([], "feature string, importance double, depth int, nodes int")
     m = models.fit_tree(train, max_depth=max_depth)
@@ -71,7 +75,7 @@ def fit_tree(spark: SparkSession, base: str, max_depth: int = 4) -> DataFrame:
 
 def fit_network(spark: SparkSession, base: str, hidden: int = 8, max_iter: int = 60) -> DataFrame:
     """Feed-forward network trained data-parallel: the squared loss at each iteration."""
-    train = _train(training_rows(spark, base))
+    train = _train(training_rows(spark, base, crawls=True))
     if _empty(train):
         return spark.createDataFrame([], "iteration int, loss double")
     m = models.fit_network(train, hidden=hidden, max_iter=max_iter)
@@ -118,7 +122,7 @@ def model_training_run(spark: SparkSession, base: str, folder: str | None = None
     with the metrics and the name of the selected model.
     """
     root = folder or session.run_folder(spark, "models")
-    rows = training_rows(spark, base)
+    rows = training_rows(spark, base, crawls=True)
     fitted = fitted_models(rows)
     save_models(spark, fitted, root)
     metrics = session.cut_lineage(models.evaluate(models.predictions(rows, fitted)))
@@ -140,7 +144,7 @@ def batch_forecast_next_session(spark: SparkSession, base: str, folder: str | No
     metrics = spark.read.parquet(f"{folder}/metrics")
     name = metrics.filter("selected").select("model").first()
     name = name[0] if name else "no_change"
-    p = panel(spark, base)
+    p = panel(spark, base, crawls=True)
     for c in models.FEATURES:
         p = p.filter(F.col(c).isNotNull())
     latest = p.groupBy("instrument").agg(F.max("day").alias("day")).join(p, on=["instrument", "day"])
@@ -155,12 +159,12 @@ def batch_forecast_next_session(spark: SparkSession, base: str, folder: str | No
 
 def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-sample forecasts from monthly least-squares refits on all earlier sessions."""
-    return models.walk_forward(training_rows(spark, base))
+    return models.walk_forward(training_rows(spark, base, crawls=True))
 
 
 def tree_depth_search(spark: SparkSession, base: str, depths=range(2, 11)) -> DataFrame:
     """Validation RMSE of the price forecast for each tree depth, the best depth flagged."""
-    rows = training_rows(spark, base)
+    rows = training_rows(spark, base, crawls=True)
     train = _train(rows)
     valid = rows.filter(F.col("split") == "valid")
     results = []

@@ -18,6 +18,7 @@ SCHEMAS = {
              "decimal_sep string, group_sep string, date_format string",
     "captured_pages": "page_id bigint, url string, html string, fetched_at timestamp",
     "messages": "topic string, partition int, offset bigint, timestamp timestamp, key string, value string",
+    "backfill_messages": "topic string, partition int, offset bigint, timestamp timestamp, key string, value string",
     "archive_files": "path string, content string, modified_at timestamp",
     "api_responses": "response_id bigint, instrument string, body string, fetched_at timestamp",
 }
@@ -27,7 +28,7 @@ def path_of(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-CAPTURE_TABLES = ("captured_pages", "messages", "archive_files", "api_responses")
+CAPTURE_TABLES = ("captured_pages", "messages", "backfill_messages", "archive_files", "api_responses")
 
 
 def check_schema(spark: SparkSession, path: str, name: str) -> None:
@@ -80,8 +81,10 @@ def instruments(spark: SparkSession, base: str) -> DataFrame:
     return session.small(read(spark, base, "instruments"))
 
 
-def messages(spark: SparkSession, base: str) -> DataFrame:
-    return read(spark, base, "messages")
+def messages(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
+    """The running topics' messages, with those of full history crawls if ``crawls``."""
+    running = read(spark, base, "messages")
+    return running.unionByName(read(spark, base, "backfill_messages")) if crawls else running
 
 
 def read_pages(spark: SparkSession, path: str, since=None, until=None, streaming: bool = False) -> DataFrame:
