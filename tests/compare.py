@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("messages", "feeds", "captured_pages", "api_responses", "archive_files", "instruments")
+TABLES = ("messages", "backfill_messages", "feeds", "captured_pages", "api_responses", "archive_files", "instruments")
 
 
 def duck(base: str, sql: str) -> list[tuple]:

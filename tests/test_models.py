@@ -83,3 +83,32 @@ def test_walk_forward_uses_only_earlier_labels(spark):
         i = int((r["day"] - dt.date(2020, 1, 1)).days)
         assert r["n_train"] == len(train)
         assert math.isclose(r["prediction"], coef[0] + x[i] @ coef[1:], rel_tol=1e-6, abs_tol=1e-8)
+
+
+def test_errors_stand_beside_those_of_the_unchanged_price(spark):
+    rows = [("m", "a", 10.0, 12.0, 0.1), ("m", "a", 10.0, 9.0, 0.1), ("m", "b", 4.0, 4.0, 0.0), ("no_change", "a", 10.0, 12.0, 0.0)]
+    df = spark.createDataFrame(rows, "model string, instrument string, close double, label_close double, prediction double")
+    got = {r["instrument"]: r for r in models.errors_beside_no_change(df, "instrument").collect()}
+    a = got["a"]
+    assert a["n"] == 2 and a["dir_acc"] == 0.5 and got["b"]["dir_acc"] == 1.0
+    assert math.isclose(a["rmse"], math.sqrt((1 + 4) / 2)) and math.isclose(a["mae"], 1.5)
+    assert math.isclose(a["mape"], (1 / 12 + 2 / 9) / 2) and math.isclose(a["base_mape"], (2 / 12 + 1 / 9) / 2)
+    assert math.isclose(a["base_rmse"], math.sqrt((4 + 1) / 2)) and math.isclose(a["base_mae"], 1.5)
+
+
+def test_screening_finds_the_factor_that_helps(spark):
+    df, x, y = planted(spark, n=300)
+    base = df.select("x1", "label", (F.col("day") < "2020-07-19").alias("is_train"), (F.col("day") >= "2020-07-19").alias("is_test"),
+                     F.col("x2"))
+    rows = (base.withColumn("candidate", F.lit("useful")).withColumn("x", F.col("x2"))
+            .unionByName(base.withColumns({"candidate": F.lit("constant"), "x": F.lit(0.5)}))
+            .unionByName(base.limit(50).withColumns({"candidate": F.lit("short"), "x": F.col("x2")})))
+    got = {r["candidate"]: r for r in models.screen_factors(rows, ["x1"]).collect()}
+    assert set(got) == {"useful", "constant"}
+    assert got["constant"]["coef"] is None and got["constant"]["rmse_with"] is None
+    assert math.isclose(got["constant"]["rmse_without"], got["useful"]["rmse_without"])
+    a = np.column_stack([np.ones(200), x[:200]])
+    coef = np.linalg.lstsq(a, y[:200], rcond=None)[0]
+    want = np.sqrt(np.mean((coef[0] + x[200:] @ coef[1:] - y[200:]) ** 2))
+    assert got["useful"]["n_train"] == 200 and got["useful"]["n_test"] == 100
+    assert math.isclose(got["useful"]["coef"], coef[2], rel_tol=1e-9) and math.isclose(got["useful"]["rmse_with"], want, rel_tol=1e-9)

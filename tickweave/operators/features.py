@@ -8,7 +8,7 @@ instrument and day, so a window partition never grows with the raw captures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,12 +62,16 @@ def rolling_features(fluct: DataFrame, windows=WINDOWS) -> DataFrame:
     return fluct.select("*", *cols)
 
 
-def calendar_features(bars: DataFrame) -> DataFrame:
+def calendar_columns() -> list[Column]:
     """Year, quarter, month, ISO week, weekday (Monday = 0) and days since the previous session."""
     prev_day = F.lag("day", 1).over(by_instrument())
-    return bars.select("instrument", "day", F.year("day").alias("year"), F.quarter("day").alias("quarter"),
-                       F.month("day").alias("month"), F.weekofyear("day").alias("iso_week"),
-                       F.weekday("day").alias("weekday"), F.datediff("day", prev_day).alias("gap_days"))
+    return [F.year("day").alias("year"), F.quarter("day").alias("quarter"), F.month("day").alias("month"),
+            F.weekofyear("day").alias("iso_week"), F.weekday("day").alias("weekday"),
+            F.datediff("day", prev_day).alias("gap_days")]
+
+
+def calendar_features(bars: DataFrame) -> DataFrame:
+    return bars.select("instrument", "day", *calendar_columns())
 
 
 def scaling_stats(df: DataFrame, cols, fit_before) -> DataFrame:
@@ -112,6 +116,45 @@ def scale_features(df: DataFrame, cols=("ret", "range"), fit_before="2023-01-01"
     return apply_scaling(df, stats, cols), stats
 
 
+def range_stats(df: DataFrame, cols, fit_before) -> DataFrame:
+    """The smallest and greatest value of ``cols`` per instrument on days before ``fit_before``."""
+    fit = df.filter(F.col("day") < F.lit(fit_before).cast("date"))
+    return fit.groupBy("instrument").agg(*[f(F.col(c).cast("double")).alias(f"{c}_{name}")
+                                           for c in cols for f, name in ((F.min, "min"), (F.max, "max"))])
+
+
+def scale_to_range(df: DataFrame, stats: DataFrame, cols) -> DataFrame:
+    """Add ``scaled_<c>``: 0 at the stored minimum, 1 at the maximum, beyond them for values outside.
+
+    It is 0 if both are equal, and null for a null value or without statistics.
+    """
+    out = []
+    for c in cols:
+        v, low, high = F.col(c).cast("double"), F.col(f"{c}_min"), F.col(f"{c}_max")
+        out.append(F.when(v.isNotNull() & (low == high), 0.0).otherwise((v - low) / F.nullif(high - low, F.lit(0.0)))
+                   .alias(f"scaled_{c}"))
+    return df.join(stats, "instrument", "left").select(*df.columns, *out)
+
+
+def factor_returns(bars: DataFrame, factors=FACTORS, tolerance: int = 5) -> DataFrame:
+    """Add ``<factor>_ret`` to the bars of every instrument, with the meaning it has in :func:`align_factors`.
+
+    A factor's close holds until its next session, for ``tolerance`` days at most.  Spelling those days out makes the
+    as-of join an ordinary one on the day, with one row per calendar day on the factors' side.
+    """
+    factors = list(factors)
+    until = F.least(F.date_add("day", tolerance), F.date_sub(F.lead("day", 1).over(by_instrument()), 1))
+    holds = (bars.filter(F.col("instrument").isin(factors)).select("instrument", "close", "day", until.alias("until"))
+             .select("instrument", "close", F.explode(F.sequence("day", "until")).alias("day")))
+    closes = holds.groupBy("day").pivot("instrument", factors).agg(F.first("close"))
+    j = bars.join(closes.select("day", *[F.col(f).alias(f"_{f}") for f in factors]), "day", "left")
+    out = []
+    for f in factors:
+        prev = F.lag(f"_{f}", 1).over(by_instrument())
+        out.append(F.when(prev != 0, F.col(f"_{f}").cast("double") / prev.cast("double") - 1).alias(f"{f}_ret"))
+    return j.select(*bars.columns, *out)
+
+
 def align_factors(bars: DataFrame, target: str = TARGET, factors=FACTORS, tolerance: int = 5) -> DataFrame:
     """Backward as-of join of factor closes onto the target's days.
 

@@ -158,8 +158,8 @@ def _gradient_sums(d: DataFrame, model: NetworkModel, k: int, hidden: int) -> tu
         yield pd.DataFrame({"place": np.arange(len(total)), "part": total})
 
     parts = (d.select(*[f"_z{i}" for i in range(k)], "_y").mapInPandas(sums, "place int, part double")
-             .groupBy("place").agg(F.sum("part")).orderBy("place").collect())
-    vals = np.array([r[1] for r in parts]) if parts else np.zeros(3 + 2 * hidden + hidden * k)
+             .groupBy("place").agg(F.sum("part")).collect())
+    vals = np.array([r[1] for r in sorted(parts)]) if parts else np.zeros(3 + 2 * hidden + hidden * k)
     n = max(vals[0], 1.0)
     loss = vals[1] / (2 * n)
     g_b2 = vals[2] / n
@@ -220,7 +220,7 @@ def fit_network(train: DataFrame, features=FEATURES, hidden: int = 8, max_iter:
 
 def predictions(rows: DataFrame, models: dict) -> DataFrame:
     """Rows with ``model`` and ``prediction`` for each named model, plus the ``no_change`` baseline."""
-    cols = ["day", "close", "label", "label_close", "label_day", "split"]
+    cols = ["instrument", "day", "close", "label", "label_close", "label_day", "split"]
     out = rows.select(*cols, F.lit("no_change").alias("model"), F.lit(0.0).alias("prediction"))
     for name, m in models.items():
         p = m.transform(rows).select(*cols, F.lit(name).alias("model"), F.col("prediction").cast("double"))
@@ -228,6 +228,23 @@ def predictions(rows: DataFrame, models: dict) -> DataFrame:
     return out
 
 
+def price_errors(forecasts: Column, actual: Column, close: Column) -> dict[str, Column]:
+    """Aggregates that compare price forecasts with the prices that came; ``close`` is the price forecast from."""
+    err = forecasts - actual
+    same_dir = F.signum(forecasts - close) == F.signum(actual - close)
+    return {"rmse": F.sqrt(F.avg(err * err)), "mae": F.avg(F.abs(err)),
+            "mape": F.avg(F.when(actual != 0, F.abs(err) / F.abs(actual))), "dir_acc": F.avg(same_dir.cast("double"))}
+
+
+def errors_beside_no_change(preds: DataFrame, *keys: str) -> DataFrame:
+    """Errors of each model per ``keys``, and as ``base_<error>`` those of the unchanged price on the same rows."""
+    close, actual = F.col("close").cast("double"), F.col("label_close").cast("double")
+    own, base = price_errors(forecast(F.col("prediction")), actual, close), price_errors(close, actual, close)
+    return (preds.filter("model != 'no_change'").groupBy("model", *keys)
+            .agg(F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in own.items()],
+                 *[c.alias(f"base_{name}") for name, c in base.items()]))
+
+
 def evaluate(preds: DataFrame) -> DataFrame:
     """Error metrics of the price forecast per model and split."""
     fc = forecast(F.col("prediction"))
@@ -237,14 +254,11 @@ def evaluate(preds: DataFrame) -> DataFrame:
     mean_a = F.avg("_a").over(Window.partitionBy("split", "model"))
     p = p.withColumn("_ma", mean_a)
     err = F.col("_f") - F.col("_a")
-    same_dir = F.signum(F.col("_f") - F.col("_c")) == F.signum(F.col("_a") - F.col("_c"))
     sst = F.sum((F.col("_a") - F.col("_ma")) ** 2)
-    g = p.groupBy("model", "split").agg(
-        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
-        F.avg(F.when(F.col("_a") != 0, F.abs(err) / F.abs(F.col("_a")))).alias("mape"),
-        F.when(sst != 0, 1 - F.sum(err * err) / sst).alias("r2"),
-        F.avg(same_dir.cast("double")).alias("dir_acc"))
-    return g
+    errors = price_errors(F.col("_f"), F.col("_a"), F.col("_c"))
+    return p.groupBy("model", "split").agg(
+        F.count(F.lit(1)).alias("n"), *[errors[c].alias(c) for c in ("rmse", "mae", "mape")],
+        F.when(sst != 0, 1 - F.sum(err * err) / sst).alias("r2"), errors["dir_acc"].alias("dir_acc"))
 
 
 def select_model(metrics: DataFrame, metric: str = "rmse") -> DataFrame:
@@ -314,11 +328,35 @@ def walk_forward(rows: DataFrame, features=FEATURES) -> DataFrame:
                     forecast(pred).alias("forecast_close")))
 
 
+SCREENED = "candidate string, n_train long, n_test long, rmse_without double, rmse_with double, coef double"
+
+
+def screen_factors(rows: DataFrame, features, min_train: int = 100) -> DataFrame:
+    """Test error of least squares on ``features``, without and with each candidate's own column ``x``.
+
+    ``rows`` hold candidate, x, the features, label and the flags is_train and is_test, one row per candidate and
+    session: a candidate's rows are bounded by the calendar and fit one task.  Candidates with fewer than ``min_train``
+    training rows or without a test row are left out; a constant x has no coefficient and no error.
+    """
+    features = list(features)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        train, test = pdf[pdf["is_train"]], pdf[pdf["is_test"]]
+        if len(train) < min_train or not len(test):
+            return pd.DataFrame(columns=[c.split()[0] for c in SCREENED.split(", ")])
+
+        def errors(cols: list[str]) -> tuple[float, float]:
+            a, b = (np.column_stack([np.ones(len(p)), p[cols].to_numpy(float)]) for p in (train, test))
+            coef = np.linalg.lstsq(a, train["label"].to_numpy(float), rcond=None)[0]
+            return float(np.sqrt(np.mean((b @ coef - test["label"].to_numpy(float)) ** 2))), float(coef[-1])
+
+        with_x = errors([*features, "x"]) if train["x"].nunique() > 1 else (None, None)
+        return pd.DataFrame([(pdf["candidate"].iloc[0], len(train), len(test), errors(features)[0], *with_x)],
+                            columns=[c.split()[0] for c in SCREENED.split(", ")])
+    return rows.groupBy("candidate").applyInPandas(fit, SCREENED)
+
+
 def tree_importances(model: PipelineModel, features=FEATURES) -> list[tuple[str, float]]:
     tree = model.stages[-1]
     imp = tree.featureImportances.toArray()
     return [(f, float(v)) for f, v in zip(features, imp)]
-
-
-__all__ = ["training_set", "fit_linear", "fit_tree", "fit_network", "NetworkModel", "predictions", "evaluate",
-           "select_model", "walk_forward", "linear_terms", "tree_importances"]

@@ -26,6 +26,7 @@ ALL_FIELDS = ("price", "change", "percentChange", "datetime", "date", "last", "o
 PAYLOAD_SCHEMA = ", ".join(f"`{f}` string" for f in ALL_FIELDS)
 
 FEED_FORMAT_COLUMNS = ("decimal_sep", "group_sep", "date_format")
+REJECTED_COLUMNS = ("topic", "partition", "offset", "seen_at", "instrument", "kind", "reason")
 
 
 def kind_json(kind: Column, col=F.col) -> Column:
@@ -101,6 +102,14 @@ def type_quotes(raw: DataFrame, group_sep=None, decimal_sep=None) -> DataFrame:
     return parsing.type_fields(raw, fields, keep, group_sep, decimal_sep)
 
 
+def _bar_fields() -> list[parsing.Field]:
+    def bare(name: str, source: str | None = None) -> parsing.Field:
+        return parsing.number(name, source, brackets=False)
+
+    return [parsing.date("day", "date"), bare("close", "last"), bare("open"), bare("high"), bare("low"),
+            parsing.volume("volume"), bare("pct", "percent")]
+
+
 def type_bars(raw: DataFrame, date_format=None, group_sep=None, decimal_sep=None) -> DataFrame:
     """Type raw history fields into ``day, open, high, low, close, volume, pct``.
 
@@ -108,12 +117,7 @@ def type_bars(raw: DataFrame, date_format=None, group_sep=None, decimal_sep=None
     are given.  ``error`` is ``bad_date`` or ``bad_number`` for the first failing
     field in the record order date, last, open, high, low, volume, percent.
     """
-    def bare(name: str, source: str | None = None) -> parsing.Field:
-        return parsing.number(name, source, brackets=False)
-
-    fields = [parsing.date("day", "date"), bare("close", "last"), bare("open"),
-              bare("high"), bare("low"), parsing.volume("volume"),
-              bare("pct", "percent")]
+    fields = _bar_fields()
     out = {f.name for f in fields}
     keep = [c for c in raw.columns if c not in set(HISTORY_FIELDS) | out | {"error"}]
     return parsing.type_fields(raw, fields, keep, group_sep, decimal_sep, date_format)
@@ -144,6 +148,19 @@ def split_valid(typed: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]
     return t.filter(F.col("reason").isNull()), t.filter(F.col("reason").isNotNull())
 
 
+def typed_messages(decoded: DataFrame) -> DataFrame:
+    """Quote and history messages typed together, with the first rejection ``reason`` of each, and undecodable ones.
+
+    A row holds the fields of its own kind: price, change, q_pct and ts, or day, close, open, high, low, volume and pct.
+    """
+    d = decoded.filter(F.col("kind").isin("quote", "history") | F.col("error").isNotNull())
+    fields = [parsing.number("price"), parsing.number("change"), parsing.number("q_pct", "percentChange"),
+              parsing.timestamp("ts", "datetime"), *_bar_fields()]
+    keep = [*REJECTED_COLUMNS[:-1], "seq"]
+    t = parsing.type_fields(d.select(*keep, *FEED_FORMAT_COLUMNS, "error", *QUOTE_FIELDS, *HISTORY_FIELDS), fields, keep)
+    return with_reason(t, F.when(F.col("kind") == "quote", quote_reason()).otherwise(bar_reason()))
+
+
 def typed_quote_messages(decoded: DataFrame) -> DataFrame:
     """Typed quotes of decoded messages on quote feeds whose value is a JSON object."""
     return type_quotes(decoded.filter((F.col("kind") == "quote") & F.col("error").isNull()))

@@ -38,6 +38,60 @@ def latest_quote_per_tick(valid_quotes: DataFrame) -> DataFrame:
     return q.select("instrument", "ts", "price", "change", "pct", "seen_at", "seq")
 
 
+def latest_bars_and_quotes(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest capture of every bar and every quote among valid messages typed together.
+
+    Both kinds are reduced by one partial aggregation keyed by instrument, kind
+    and bar day or quote time.  The kind is read back from the aggregate rather
+    than filtered on the grouping key, so both results share one scan and one
+    shuffle instead of each reading the messages again.
+    """
+    is_quote = F.col("kind") == "quote"
+    key = F.when(is_quote, F.col("ts")).otherwise(F.col("day").cast("timestamp"))
+    packed = [F.when(is_quote, F.col("price")).otherwise(F.col("close")).alias("v1"),
+              F.when(is_quote, F.col("change")).otherwise(F.col("open")).alias("v2"),
+              F.when(is_quote, F.col("q_pct")).otherwise(F.col("high")).alias("v3"),
+              F.col("low").alias("v4"), F.col("volume").alias("v5"), F.col("pct").alias("v6")]
+    v = valid.select("instrument", "kind", key.alias("k"), "seen_at", "seq", *packed, F.col("kind").alias("_kind"))
+    best = keep_latest(v, ["instrument", "kind", "k"], ["seen_at", "seq"],
+                       ["v1", "v2", "v3", "v4", "v5", "v6", "_kind"])
+    bars = best.filter(F.col("_kind") == "history").select(
+        "instrument", F.col("k").cast("date").alias("day"), F.col("v2").alias("open"), F.col("v3").alias("high"),
+        F.col("v4").alias("low"), F.col("v1").alias("close"), F.col("v5").alias("volume"), F.col("v6").alias("pct"),
+        "seen_at", "seq")
+    quotes = best.filter(F.col("_kind") == "quote").select(
+        "instrument", F.col("k").alias("ts"), F.col("v1").alias("price"), F.col("v2").alias("change"),
+        F.col("v3").alias("pct"), "seen_at", "seq")
+    return bars, quotes
+
+
+def quote_gaps(quotes: DataFrame) -> DataFrame:
+    """Runs of trading hours without a quote, for each instrument and UTC day on which it has quotes.
+
+    The trading hours of a day reach from the first to the last hour in which any instrument is quoted.  Quotes are
+    first reduced to one row per instrument and hour; only those rows are ordered.  ``last_ts`` and ``next_ts`` are the
+    quotes around a gap, on whatever day.
+    """
+    hour = F.make_interval(hours=F.lit(1))
+    held = (quotes.groupBy("instrument", F.date_trunc("hour", "ts").alias("hour"))
+            .agg(F.min("ts").alias("first"), F.max("ts").alias("last")).withColumn("day", F.to_date("hour")))
+    w = Window.partitionBy("instrument").orderBy("hour")
+    held = held.select("*", *[f(c).over(w).alias(f"{name}_{c}") for f, name, c in (
+        (F.lag, "prior", "hour"), (F.lag, "prior", "last"), (F.lead, "later", "hour"), (F.lead, "later", "first"))])
+    opening = held.groupBy("day").agg(F.min("hour").alias("opens"), F.max("hour").alias("closes"))
+    h = held.join(opening, "day")
+    same_day = F.to_date("prior_hour") == F.col("day")
+    before = F.struct(F.when(same_day, F.col("prior_hour") + hour).otherwise(F.col("opens")).alias("gap_start"),
+                      F.col("hour").alias("gap_end"), F.col("prior_last").alias("last_ts"), F.col("first").alias("next_ts"))
+    ends_day = F.coalesce(F.to_date("later_hour") != F.col("day"), F.lit(True))
+    after = F.struct((F.col("hour") + hour).alias("gap_start"),
+                     F.when(ends_day, F.col("closes") + hour).otherwise(F.col("hour")).alias("gap_end"),
+                     F.col("last").alias("last_ts"), F.col("later_first").alias("next_ts"))
+    hours = ((F.unix_seconds("gap_end") - F.unix_seconds("gap_start")) / 3600).cast("int")
+    return (h.select("instrument", F.inline(F.array(before, after))).filter(F.col("gap_start") < F.col("gap_end"))
+            .select("instrument", "gap_start", "gap_end", hours.alias("hours"), "last_ts", "next_ts"))
+
+
 def roll_quotes(quotes: DataFrame, bucket: Column, name: str) -> DataFrame:
     """Open, high, low, close, count, first and last time of quotes per instrument and bucket."""
     return (quotes.groupBy("instrument", bucket.alias(name))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import session
-from tickweave.functions import parsing
 from tickweave.operators import records, series
 from tickweave.sources import tables
 
@@ -33,9 +32,9 @@ def typed_quotes(spark: SparkSession, base: str) -> DataFrame:
     return records.with_reason(records.typed_quote_messages(decoded(spark, base)), records.quote_reason())
 
 
-def typed_bars(spark: SparkSession, base: str) -> DataFrame:
+def typed_bars(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
     """Typed history messages with their first rejection reason."""
-    return records.with_reason(records.typed_history_messages(decoded(spark, base)), records.bar_reason())
+    return records.with_reason(records.typed_history_messages(decoded(spark, base, crawls)), records.bar_reason())
 
 
 def type_quote_records(spark: SparkSession, base: str) -> DataFrame:
@@ -63,15 +62,9 @@ def split_valid_quotes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Every rejected message: decoding errors and failed quote or history validation."""
-    d = decoded(spark, base)
-    bad_decode = d.filter(F.col("error").isNotNull()).select(
-        "topic", "partition", "offset", "seen_at", "instrument", "kind", F.col("error").alias("reason"))
-    cols = ["topic", "partition", "offset", "seen_at", "instrument", "kind", "reason"]
-    q = records.with_reason(records.typed_quote_messages(d), records.quote_reason())
-    b = records.with_reason(records.typed_history_messages(d), records.bar_reason())
-    return (bad_decode.unionByName(q.filter(F.col("reason").isNotNull()).select(*cols))
-            .unionByName(b.filter(F.col("reason").isNotNull()).select(*cols)))
+    """Every rejected message: decoding errors and failed quote or history validation, from one scan."""
+    return (records.typed_messages(decoded(spark, base)).filter(F.col("reason").isNotNull())
+            .select(*records.REJECTED_COLUMNS))
 
 
 def valid_bars(spark: SparkSession, base: str, before=None, since=None) -> DataFrame:
@@ -105,45 +98,9 @@ def hourly_quote_bars(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_bars_and_quotes(spark: SparkSession, base: str, crawls: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The latest capture of every history bar and every quote, from one scan of the messages.
-
-    Quote and history messages are typed together (each row only has the fields
-    of its kind) and reduced by one partial aggregation keyed by instrument, kind
-    and bar day or quote time.  The kind is read back from the aggregate rather
-    than filtered on the grouping key, so both results share that scan and that
-    shuffle instead of each reading the messages again.
-    """
-    d = decoded(spark, base, crawls).filter(F.col("kind").isin("quote", "history") & F.col("error").isNull())
-
-    def bare(name: str, source: str | None = None) -> parsing.Field:
-        return parsing.number(name, source, brackets=False)
-
-    fields = [parsing.number("price"), parsing.number("change"), parsing.number("q_pct", "percentChange"),
-              parsing.timestamp("ts", "datetime"), parsing.date("day", "date"), bare("close", "last"),
-              bare("open"), bare("high"), bare("low"), parsing.volume("volume"),
-              bare("pct", "percent")]
-    keep = ["instrument", "kind", "seen_at", "seq", "group_sep", "decimal_sep", "date_format", "error"]
-    t = parsing.type_fields(d.select(*keep, *records.QUOTE_FIELDS, *records.HISTORY_FIELDS), fields,
-                            [c for c in keep if c not in ("group_sep", "decimal_sep", "date_format", "error")])
-    is_quote = F.col("kind") == "quote"
-    reason = F.when(is_quote, records.quote_reason()).otherwise(records.bar_reason())
-    v = t.withColumn("reason", reason).filter(F.col("reason").isNull())
-    key = F.when(is_quote, F.col("ts")).otherwise(F.col("day").cast("timestamp"))
-    packed = [F.when(is_quote, F.col("price")).otherwise(F.col("close")).alias("v1"),
-              F.when(is_quote, F.col("change")).otherwise(F.col("open")).alias("v2"),
-              F.when(is_quote, F.col("q_pct")).otherwise(F.col("high")).alias("v3"),
-              F.col("low").alias("v4"), F.col("volume").alias("v5"), F.col("pct").alias("v6")]
-    v = v.select("instrument", "kind", key.alias("k"), "seen_at", "seq", *packed)
-    best = series.keep_latest(v.withColumn("_kind", F.col("kind")), ["instrument", "kind", "k"],
-                              ["seen_at", "seq"], ["v1", "v2", "v3", "v4", "v5", "v6", "_kind"])
-    bars = best.filter(F.col("_kind") == "history").select(
-        "instrument", F.col("k").cast("date").alias("day"), F.col("v2").alias("open"), F.col("v3").alias("high"),
-        F.col("v4").alias("low"), F.col("v1").alias("close"), F.col("v5").alias("volume"), F.col("v6").alias("pct"),
-        "seen_at", "seq")
-    quotes = best.filter(F.col("_kind") == "quote").select(
-        "instrument", F.col("k").alias("ts"), F.col("v1").alias("price"), F.col("v2").alias("change"),
-        F.col("v3").alias("pct"), "seen_at", "seq")
-    return bars, quotes
+    """The latest capture of every history bar and every quote, from one scan of the messages."""
+    typed = records.typed_messages(decoded(spark, base, crawls))
+    return series.latest_bars_and_quotes(typed.filter(F.col("reason").isNull()))
 
 
 def merged_bars(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
@@ -160,6 +117,11 @@ def weekly_bars(spark: SparkSession, base: str) -> DataFrame:
     return series.weekly_bars(merged_bars(spark, base))
 
 
+def intraday_quote_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of trading hours in which an instrument that was quoted that day has no quote."""
+    return series.quote_gaps(valid_quotes(spark, base))
+
+
 def quote_burst_sessions(spark: SparkSession, base: str) -> DataFrame:
     return series.activity_sessions(latest_quote_per_tick(spark, base), gap_seconds=600)
 
@@ -169,8 +131,12 @@ def bar_revision_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_quotes(spark: SparkSession, base: str, delay_seconds: int = 3600) -> DataFrame:
-    """Every first arrival of a valid (instrument, ts), flagged ``kept`` unless it came too late."""
-    return series.first_arrival_dedup(valid_quotes(spark, base), delay_seconds)
+    """Every first arrival of a valid (instrument, ts), flagged ``kept`` unless it came too late.
+
+    The typed quotes are read twice, so they are written to the checkpoint folder once; the messages are scanned once.
+    """
+    quotes = valid_quotes(spark, base).select("instrument", "ts", "price", "change", "pct", "seen_at", "seq")
+    return series.first_arrival_dedup(session.cut_lineage(quotes), delay_seconds)
 
 
 def dedup_quote_stream_batch(spark: SparkSession, base: str) -> DataFrame:

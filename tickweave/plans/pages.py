@@ -90,9 +90,14 @@ def encode_messages(spark: SparkSession, base: str) -> DataFrame:
     return records.encode_messages(q.unionByName(h)).select("page_id", "row_no", "topic", "key", "value")
 
 
-def history_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Typed history rows of history pages with their rejection reason and capture order."""
+def history_rows(spark: SparkSession, base: str, instruments=None) -> DataFrame:
+    """Typed history rows of history pages with their rejection reason and capture order.
+
+    Only pages of ``instruments`` are parsed, if given.
+    """
     r = routed(spark, base)
+    if instruments is not None:
+        r = r.filter(F.col("instrument").isin(list(instruments)))
     h = pages.extract_history(r, passthrough=("page_id", "instrument", "fetched_at", "start_date", "decimal_sep",
                                               "group_sep", "date_format"))
     t = records.type_bars(h)
@@ -156,11 +161,9 @@ def daily_returns(spark: SparkSession, base: str, start: str = DEFAULT_START, in
     A history row counts when its date and close parse and its high is not below
     its low; other cells that fail to parse only leave their own value empty.
     """
-    rows = history_rows(spark, base)
+    rows = history_rows(spark, base, instruments)
     valid = rows.filter(F.col("day").isNotNull() & F.col("close").isNotNull()
                         & ~F.coalesce(F.col("high") < F.col("low"), F.lit(False)))
-    if instruments is not None:
-        valid = valid.filter(F.col("instrument").isin(list(instruments)))
     b = latest_page_bars(valid).filter(F.col("day") >= F.lit(start).cast("date"))
     w = Window.partitionBy("instrument").orderBy("day")
     prev = F.lag("close", 1).over(w)

@@ -197,6 +197,12 @@ def _typed(select: str) -> str:
     return TYPED_MESSAGES + select
 
 
+def _typed_with_crawls(select: str) -> str:
+    """The same over the running topics and the full history crawls together."""
+    both = "from (select * from messages union all by name select * from backfill_messages) m"
+    return _typed(select).replace("from messages m", both)
+
+
 TYPE_QUOTE_RECORDS_SQL = _typed(
     "select topic, partition, \"offset\", instrument, ts, price, change, pct, error from typed_quotes")
 
@@ -717,7 +723,7 @@ BY_QUERY.update({
 })
 
 
-TRAINING_SET_SQL = _typed(
+TRAINING_SET_SQL = _typed_with_crawls(
     _ALIGNED + ", g as (select day, close, ret, lag(ret, 1) over w as ret_lag_1, "
     "case when count(ret) over w5 = 5 then stddev_samp(ret) over w5 end as vol_5, "
     "lead(day) over w as label_day, lead(close) over w as label_close from fluctuation_features "

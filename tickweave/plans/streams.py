@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave import session
 from tickweave.sources import tables
+from tickweave.streaming import documents, prices
 from tickweave.streaming import quotes as qs
 
 
@@ -109,3 +110,18 @@ def realtime_forecast_serving(spark: SparkSession, base: str) -> DataFrame:
     """Next-session forecasts served from the quote stream, history bars backfilled from history pages."""
     from tickweave.plans import pages
     return _serve(spark, base, pages.history_backfill(spark, base), "serving")
+
+
+def live_price_table(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The current price of every instrument after following all captured quote pages."""
+    root = root or session.run_folder(spark, "live-prices")
+    prices.follow_prices(spark, tables.path_of(base, "captured_pages"), tables.feeds(spark, base), root).awaitTermination()
+    return prices.current_prices(spark, root)
+
+
+def stream_feature_store(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Feature documents per instrument and day after following all messages, with full history crawls held before."""
+    root = root or session.run_folder(spark, "feature-store")
+    documents.follow_documents(spark, _messages_path(base), tables.read(spark, base, "backfill_messages"),
+                               tables.feeds(spark, base), root).awaitTermination()
+    return documents.read_documents(spark, root)

@@ -4,13 +4,16 @@ selection, backtests and batch forecasts.
 The panel has one row per target session, so it is small whatever the size of
 the captures; it is checkpointed once and read by every fit.
 
-The running topics hold few bars of the factors before 2023.  Jobs that fit a
-model for use therefore add the messages of full history crawls (``crawls``),
-which reach back to each feed's start date.
+The running topics hold few bars of the factors before 2023, so the panel adds the
+messages of full history crawls, which reach back to each feed's start date.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,24 +27,28 @@ TEST_FROM = "2023-07-01"
 TRAIN_COLUMNS = ["day", "close", "label", "label_close", "label_day", "split"]
 
 
-def panel_from_bars(merged: DataFrame, target: str = TARGET, factors=features.FACTORS) -> DataFrame:
-    """Target sessions with fluctuation, rolling and aligned factor-return features."""
-    fl = features.rolling_features(features.fluctuation_features(merged.filter(F.col("instrument") == target)))
-    al = features.align_factors(merged, target, factors)
-    fac = features.factor_panel(al, factors).select("day", *[F.col(f"{f}_ret") for f in factors])
-    return fl.join(fac, on="day", how="left")
+def panel_from_bars(merged: DataFrame, target: str | None = TARGET, factors=features.FACTORS) -> DataFrame:
+    """Sessions of ``target`` (None: of every instrument) with fluctuation, rolling and factor-return features."""
+    rows = features.factor_returns(merged, factors)
+    if target is not None:
+        rows = rows.filter(F.col("instrument") == target)
+    return features.rolling_features(features.fluctuation_features(rows))
 
 
-def panel(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
-    return panel_from_bars(analytics.bars(spark, base, crawls))
+def panel(spark: SparkSession, base: str, target: str | None = TARGET) -> DataFrame:
+    return panel_from_bars(analytics.bars(spark, base, crawls=True), target)
 
 
-def training_rows(spark: SparkSession, base: str, crawls: bool = False) -> DataFrame:
+def labelled(sessions: DataFrame, horizon: int = 1) -> DataFrame:
     """Labelled, split training rows with their features, materialised in the checkpoint folder."""
-    t = models.training_set(panel(spark, base, crawls), models.FEATURES, VALID_FROM, TEST_FROM, 1)
+    t = models.training_set(sessions, models.FEATURES, VALID_FROM, TEST_FROM, horizon)
     return session.cut_lineage(t.select(*TRAIN_COLUMNS, *models.FEATURES, "instrument"))
 
 
+def training_rows(spark: SparkSession, base: str) -> DataFrame:
+    return labelled(panel(spark, base))
+
+
 def training_set(spark: SparkSession, base: str) -> DataFrame:
     return training_rows(spark, base).select(*TRAIN_COLUMNS)
 
@@ -64,7 +71,7 @@ def fit_linear(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_tree(spark: SparkSession, base: str, max_depth: int = 4) -> DataFrame:
     """Regression tree: feature importances with the tree's depth and node count."""
-    train = _train(training_rows(spark, base, crawls=True))
+    train = _train(training_rows(spark, base))
     if _empty(train):
         return spark.createDataFrame([], "feature string, importance double, depth int, nodes int")
     m = models.fit_tree(train, max_depth=max_depth)
@@ -75,7 +82,7 @@ def fit_tree(spark: SparkSession, base: str, max_depth: int = 4) -> DataFrame:
 
 def fit_network(spark: SparkSession, base: str, hidden: int = 8, max_iter: int = 60) -> DataFrame:
     """Feed-forward network trained data-parallel: the squared loss at each iteration."""
-    train = _train(training_rows(spark, base, crawls=True))
+    train = _train(training_rows(spark, base))
     if _empty(train):
         return spark.createDataFrame([], "iteration int, loss double")
     m = models.fit_network(train, hidden=hidden, max_iter=max_iter)
@@ -122,7 +129,7 @@ def model_training_run(spark: SparkSession, base: str, folder: str | None = None
     with the metrics and the name of the selected model.
     """
     root = folder or session.run_folder(spark, "models")
-    rows = training_rows(spark, base, crawls=True)
+    rows = training_rows(spark, base)
     fitted = fitted_models(rows)
     save_models(spark, fitted, root)
     metrics = session.cut_lineage(models.evaluate(models.predictions(rows, fitted)))
@@ -144,7 +151,7 @@ def batch_forecast_next_session(spark: SparkSession, base: str, folder: str | No
     metrics = spark.read.parquet(f"{folder}/metrics")
     name = metrics.filter("selected").select("model").first()
     name = name[0] if name else "no_change"
-    p = panel(spark, base, crawls=True)
+    p = panel(spark, base)
     for c in models.FEATURES:
         p = p.filter(F.col(c).isNotNull())
     latest = p.groupBy("instrument").agg(F.max("day").alias("day")).join(p, on=["instrument", "day"])
@@ -159,12 +166,12 @@ def batch_forecast_next_session(spark: SparkSession, base: str, folder: str | No
 
 def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-sample forecasts from monthly least-squares refits on all earlier sessions."""
-    return models.walk_forward(training_rows(spark, base, crawls=True))
+    return models.walk_forward(training_rows(spark, base))
 
 
 def tree_depth_search(spark: SparkSession, base: str, depths=range(2, 11)) -> DataFrame:
     """Validation RMSE of the price forecast for each tree depth, the best depth flagged."""
-    rows = training_rows(spark, base, crawls=True)
+    rows = training_rows(spark, base)
     train = _train(rows)
     valid = rows.filter(F.col("split") == "valid")
     results = []
@@ -177,3 +184,50 @@ def tree_depth_search(spark: SparkSession, base: str, depths=range(2, 11)) -> Da
     scored = [r for r in results if r[1] is not None]
     best = min(scored, key=lambda r: (r[1], r[0]))[0] if scored else None
     return spark.createDataFrame([(d, v, d == best) for d, v in results], "depth int, valid_rmse double, chosen boolean")
+
+
+def forecast_accuracy_by_horizon(spark: SparkSession, base: str, horizons=range(1, 6)) -> DataFrame:
+    """Test errors of price forecasts several sessions ahead, per model, beside those of the unchanged price.
+
+    Each horizon has models of its own; the horizons are fitted side by side, since each fit is a series of short jobs.
+    """
+    sessions = session.cut_lineage(panel(spark, base))
+
+    def errors(horizon: int) -> DataFrame:
+        rows = labelled(sessions, horizon)
+        test = rows.filter(F.col("split") == "test")
+        return (models.errors_beside_no_change(models.predictions(test, fitted_models(rows)))
+                .withColumn("horizon", F.lit(horizon)))
+
+    with ThreadPool(len(horizons)) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(errors), horizons)
+    return reduce(DataFrame.unionByName, parts).select("model", "horizon", "n", "rmse", "mae", "mape", "dir_acc",
+                                                       "base_rmse", "base_mae", "base_mape")
+
+
+def pooled_forecast_models(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Models trained on all instruments together: their test errors per instrument.
+
+    The models are saved under ``folder`` (a fresh run folder by default) for later scoring.
+    """
+    rows = labelled(panel(spark, base, target=None))
+    fitted = fitted_models(rows)
+    save_models(spark, fitted, folder or session.run_folder(spark, "pooled-models"))
+    test = rows.filter(F.col("split") == "test")
+    return (models.errors_beside_no_change(models.predictions(test, fitted), "instrument")
+            .select("model", "instrument", "n", "mape", "dir_acc", "base_mape"))
+
+
+def factor_screening(spark: SparkSession, base: str) -> DataFrame:
+    """Which instruments help to forecast the target: test error without and with each one's return as a feature."""
+    own = ["ret", "ret_lag_1", "vol_5"]
+    merged = analytics.bars(spark, base, crawls=True)
+    names = [r[0] for r in merged.select("instrument").distinct().collect() if r[0] not in (None, TARGET)]
+    target = features.rolling_features(features.fluctuation_features(merged.filter(F.col("instrument") == TARGET)))
+    target = models.label_sessions(target).select("day", "label", "label_day", *own)
+    aligned = features.align_factors(merged, TARGET, names).select("day", F.col("factor").alias("candidate"),
+                                                                   F.col("factor_ret").alias("x"))
+    test_from = F.lit(TEST_FROM).cast("date")
+    rows = aligned.join(target, "day").dropna(subset=["x", "label", *own])
+    return models.screen_factors(rows.withColumns({"is_train": F.col("label_day") < test_from,
+                                                   "is_test": F.col("day") >= test_from}), own)
