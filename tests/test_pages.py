@@ -103,3 +103,5 @@ def test_routed_extraction_and_report(spark):
     assert rep[("gold", "history")]["errors"] == 1 and not rep[("gold", "history")]["ok"]
     assert rep[(None, None)]["pages"] == 1 and rep[(None, None)]["records"] == 0
     assert rep[("gold", "quote")]["ok"]
+    reused = {(r["instrument"], r["kind"]): r for r in ops.ingest_report(routed, ops.extract_history(routed)).collect()}
+    assert reused == {k: r for k, r in rep.items() if k[1] in ("history", None)}

@@ -84,3 +84,15 @@ def test_upsert_keeps_rows_of_a_null_partition(spark):
     got = sorted((r["day"], r["close"]) for r in spark.read.parquet(path).collect())
     assert got == [(dt.date(2024, 1, 2), 1.0), (dt.date(2024, 1, 3), 5.0)]
     assert store.upsert(rows(spark, newer), path, ["instrument", "day"], ["seen_at", "seq"], ["instrument"]) == 0
+
+
+def test_upsert_leaves_other_partitions_unread(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="store-part-"), "bars")
+    first = [("a", dt.date(2024, 1, 2), 1.0, T, 1), ("b", dt.date(2024, 1, 2), 2.0, T, 2)]
+    store.upsert(rows(spark, first), path, ["instrument", "day"], ["seen_at", "seq"], ["instrument"])
+    # Deliberately damaged for the test: reading this partition would fail.
+    with open(os.path.join(path, "instrument=b", "part-damaged.parquet"), "w") as f:
+        f.write("not a Parquet file")
+    newer = [("a", dt.date(2024, 1, 2), 3.0, T + dt.timedelta(hours=1), 3)]
+    assert store.upsert(rows(spark, newer), path, ["instrument", "day"], ["seen_at", "seq"], ["instrument"]) == 1
+    assert [r["close"] for r in spark.read.parquet(os.path.join(path, "instrument=a")).collect()] == [3.0]

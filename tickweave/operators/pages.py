@@ -114,19 +114,31 @@ def page_summary(routed: DataFrame) -> DataFrame:
     return pages.mapInPandas(_extractor(None, passthrough, [], True), schema)
 
 
-def ingest_report(routed: DataFrame) -> DataFrame:
+def ingest_report(routed: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Outcome per feed (instrument, kind): pages, empty pages, records, errors and ok.
 
     Pages of unknown urls form one row with null instrument and kind, never ok.
+    ``history``, rows that were already extracted from the history pages, spares
+    parsing any page: the report then covers history feeds and unknown urls.
     """
-    s = page_summary(routed)
     known = F.col("kind").isNotNull()
-    return (s.groupBy("instrument", "kind")
-            .agg(F.count(F.lit(1)).alias("pages"),
-                 F.sum(F.when(known & F.col("empty"), 1).otherwise(0)).cast("bigint").alias("empty_pages"),
-                 F.sum(F.when(known, F.col("records")).otherwise(0)).cast("bigint").alias("records"),
-                 F.sum(F.when(known, F.col("errors")).otherwise(0)).cast("bigint").alias("errors"))
-            .withColumn("ok", F.col("kind").isNotNull() & (F.col("empty_pages") == 0) & (F.col("errors") == 0)))
+    if history is None:
+        counts = page_summary(routed).select(
+            "instrument", "kind", F.lit(1).alias("pages"), (known & F.col("empty")).cast("int").alias("empty_pages"),
+            F.when(known, F.col("records")).otherwise(0).alias("records"),
+            F.when(known, F.col("errors")).otherwise(0).alias("errors"))
+    else:
+        # A page counts as empty until its first row turns up.
+        counts = routed.filter(~known | (F.col("kind") == "history")).select(
+            "instrument", "kind", F.lit(1).alias("pages"), known.cast("int").alias("empty_pages"),
+            F.lit(0).alias("records"), F.lit(0).alias("errors"))
+        counts = counts.unionByName(history.select(
+            "instrument", F.lit("history").alias("kind"), F.lit(0).alias("pages"),
+            (-(F.col("row_no") == 0).cast("int")).alias("empty_pages"), F.lit(1).alias("records"),
+            (F.col("cells") < len(html_pages.HISTORY_FIELDS)).cast("int").alias("errors")))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("pages", "empty_pages", "records", "errors")]
+    return (counts.groupBy("instrument", "kind").agg(*sums)
+            .withColumn("ok", known & (F.col("empty_pages") == 0) & (F.col("errors") == 0)))
 
 
 def stamp_capture_date(pages: DataFrame, tz: str = "Asia/Ho_Chi_Minh", ts_col: str = "fetched_at") -> DataFrame:

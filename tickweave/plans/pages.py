@@ -137,17 +137,17 @@ def history_backfill(spark: SparkSession, base: str, store_path: str | None = No
     """Build or refresh the bars store from history pages and return the stored bars.
 
     Rejected rows go to a quarantine table, the bars are upserted by
-    (instrument, day) so a rerun leaves the store unchanged, and a per-feed
-    ingest report is written beside them.
+    (instrument, day) so a rerun leaves the store unchanged, and a report per
+    history feed is written beside them.
     """
     root = store_path or session.run_folder(spark, "bars-store")
     # Extracted rows are written once to the checkpoint folder: the quarantine, the
-    # bars and the upsert all read them, and the pages are parsed only once.
+    # report and the bars all read them, and the pages are parsed only once.
     rows = session.cut_lineage(history_rows(spark, base))
     (rows.filter(F.col("reason").isNotNull())
      .select("page_id", "row_no", "instrument", "day", "close", "reason")
      .write.mode("append").parquet(f"{root}/quarantine"))
-    pages.ingest_report(routed(spark, base)).write.mode("overwrite").parquet(f"{root}/ingest_report")
+    pages.ingest_report(routed(spark, base), rows).write.mode("overwrite").parquet(f"{root}/ingest_report")
     bars = latest_page_bars(_since(rows.filter(F.col("reason").isNull())))
     store.upsert(bars, f"{root}/bars", ["instrument", "day"], ["seen_at", "seq"], ["instrument"])
     return spark.read.parquet(f"{root}/bars").select("instrument", "day", "open", "high", "low", "close", "volume",
@@ -183,16 +183,17 @@ def standalone_history_archive(spark: SparkSession, base: str, archive_path: str
     """Raw history records of history pages, appended to a JSON Lines archive by file and kind.
 
     Nothing is deduplicated; rows with fewer than seven cells are not archived.
-    The archive and a per-feed report are written under ``archive_path`` (a
-    fresh run folder by default); earlier archive files are never rewritten.
+    The archive and a report per history feed are written under ``archive_path``
+    (a fresh run folder by default); earlier archive files are never rewritten.
     """
     root = archive_path or session.run_folder(spark, "history-archive")
     r = routed(spark, base)
-    h = pages.extract_history(r, passthrough=("page_id", "instrument", "file"))
+    # Kept in the checkpoint folder: the archive, the report and the result read the same rows.
+    h = session.cut_lineage(pages.extract_history(r, passthrough=("page_id", "instrument", "file")))
     rec = (h.filter(F.col("error").isNull())
            .select("page_id", "row_no", "instrument", "file", *records.HISTORY_FIELDS))
     store.append_json(rec.withColumn("kind", F.lit("history")), f"{root}/archive", ("file", "kind"))
-    pages.ingest_report(r).write.mode("overwrite").parquet(f"{root}/report")
+    pages.ingest_report(r, h).write.mode("overwrite").parquet(f"{root}/report")
     return rec
 
 

@@ -1,11 +1,11 @@
 """Keyed Parquet stores with idempotent upserts, and the writers of messages and archives.
 
-Parquet has no atomic upsert, so an upsert finds the incoming rows that change
-the store, merges them with the stored rows of the partitions they touch, writes
-the merged partitions to a staging folder, and then replaces only those
-partitions (dynamic partition overwrite) from the staged copy.  A replay of rows
-already stored changes nothing and writes nothing.  One writer per store is
-assumed.
+Parquet has no atomic upsert, so an upsert writes the incoming rows to a staging
+folder, finds those that change the store, merges them with the stored rows of
+the partitions they touch, stages the merged partitions too, and then replaces
+only those partitions (dynamic partition overwrite).  Partitions that no incoming
+row belongs to are not read.  A replay of rows already stored changes nothing.
+One writer per store is assumed.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tickweave.operators.series import keep_latest
 
+LISTED_PARTITIONS = 1000
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,6 +60,21 @@ def _sorted(df: DataFrame, partition_by, sort_by) -> DataFrame:
     return df.sortWithinPartitions(*partition_by, *sort_by) if sort_by else df
 
 
+def _in_partitions(stored: DataFrame, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The stored rows in the partitions of ``rows``, as a filter that keeps Spark from listing and reading the others.
+
+    With more than ``LISTED_PARTITIONS`` partitions to name, all stored rows are returned.
+    """
+    wanted = rows.select(*partition_by).distinct().limit(LISTED_PARTITIONS + 1).collect()
+    if len(wanted) > LISTED_PARTITIONS:
+        return stored
+    for c in partition_by:
+        values = {r[c] for r in wanted}
+        named = F.col(c).isin([v for v in values if v is not None])
+        stored = stored.filter(named | F.col(c).isNull() if None in values else named)
+    return stored
+
+
 def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partition_by: list[str],
            sort_by: tuple[str, ...] = ()) -> int:
     """Upsert ``df`` into the store at ``path``; the greatest ``order`` wins per key.
@@ -65,23 +82,32 @@ def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partitio
     Rows inside each written file are ordered by ``sort_by`` (e.g. to group an
     archive partitioned by day by instrument).  Returns the number of keys that changed.  Values of columns outside ``keys``
     and ``order`` break ties of equal order, greatest first, so the result does
-    not depend on the order of writes.
+    not depend on the order of writes.  A key always belongs to the same partition.
     """
     spark = df.sparkSession
-    if df.limit(1).count() == 0:
-        return 0
     values = [c for c in df.columns if c not in keys + order]
     incoming = keep_latest(df, keys, order, values)
     # Read stored data with the incoming types: a partition column holding only nulls has no type of its own.
     schema = incoming.schema
-    if not exists(spark, path):
-        staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-        _sorted(incoming, partition_by, sort_by).write.partitionBy(*partition_by).parquet(staged)
-        spark.read.schema(schema).parquet(staged).write.partitionBy(*partition_by).parquet(path)
+    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    incoming.write.parquet(f"{staged}/incoming")
+    try:
+        return _merge(spark.read.schema(schema).parquet(f"{staged}/incoming"), path, staged, keys, order, values,
+                      partition_by, sort_by)
+    finally:
         remove_own(spark, staged)
-        return spark.read.schema(schema).parquet(path).count()
-    stored = spark.read.schema(schema).parquet(path)
-    cols = keys + order + values
+
+
+def _merge(incoming: DataFrame, path: str, staged: str, keys: list[str], order: list[str], values: list[str],
+           partition_by: list[str], sort_by: tuple[str, ...]) -> int:
+    """Bring staged rows, one for each key, into the store."""
+    spark, schema, cols = incoming.sparkSession, incoming.schema, keys + order + values
+    if not exists(spark, path):
+        n = incoming.count()
+        if n:
+            _sorted(incoming, partition_by, sort_by).write.partitionBy(*partition_by).parquet(path)
+        return n
+    stored = _in_partitions(spark.read.schema(schema).parquet(path), incoming, partition_by)
     current = stored.select(*keys, F.struct(*order, *values).alias("_cur"))
     candidate = incoming.select(*cols, F.struct(*order, *values).alias("_new"))
     changed = (join_null_safe(candidate, current, keys, "left")
@@ -93,11 +119,9 @@ def upsert(df: DataFrame, path: str, keys: list[str], order: list[str], partitio
     touched = changed.select(*partition_by).distinct()
     merged = keep_latest(join_null_safe(stored, touched, partition_by, "left_semi").select(*cols)
                          .unionByName(changed), keys, order, values)
-    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    _sorted(merged, partition_by, sort_by).write.partitionBy(*partition_by).parquet(staged)
-    (spark.read.schema(schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    remove_own(spark, staged)
+    _sorted(merged, partition_by, sort_by).write.partitionBy(*partition_by).parquet(f"{staged}/merged")
+    (spark.read.schema(schema).parquet(f"{staged}/merged").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     return n_changed
 
 
