@@ -25,6 +25,29 @@ def test_licences_are_known_in_any_layout(spark, documents):
     assert licenses.license_scan(documents([]), more).count() == 0
 
 
+def test_notices_name_a_licence_in_any_usual_sentence(spark, documents):
+    names = {
+        "CC-BY-NC-4.0": ["CC BY-NC 4.0", "CC-BY-NC-4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License",
+                         "CC BY-NC 4.0. To view a copy of this license, visit https://creativecommons.org/licenses/by-nc/4.0/"],
+        "CC-BY-NC-SA-3.0": ["CC BY-NC-SA 3.0", "the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License"],
+        "CC-BY-ND-4.0": ["CC BY-ND 4.0"], "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0 license"], "CC-BY-4.0": ["CC BY 4.0"],
+        "CC-BY-SA": ["CC BY-SA"], "CC0-1.0": ["CC0 1.0 Universal", "CC0-1.0"], "MIT": ["MIT", "the MIT License (MIT)"],
+        "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3", "GPL-3.0-only", "the GNU GPL v3.0 or later"],
+        "LGPL-2.1": ["LGPL v2.1", "the terms of the GNU Lesser General Public License version 2.1"],
+        "Apache-2.0": ["Apache-2.0", 'the Apache License, Version 2.0 (the "License");', "the Apache 2.0 license"],
+        "MPL-2.0": ["the Mozilla Public License, v. 2.0"], "BSD-3-Clause": ["the 3-clause BSD license", "BSD-3-Clause"],
+    }
+    starts = ["Licensed under", "Released under", "This work is licensed under", "# SPDX-License-Identifier:",
+              "This project is made available under"]
+    cases = [(f"{start} {x}.", name) for name, spellings in names.items() for x in spellings for start in starts]
+    cases += [(x, None) for x in ("This work is not licensed under the MIT License.", "Licensed under a licence of our own.",
+                                  "MIT", "Licensed under", "CC BY 4.0 and more")]
+    rows = [(i, f"text\n{line}\ntext") for i, (line, _) in enumerate(cases)]
+    got = {r["doc_id"]: r["notices"]
+           for r in licenses.license_scan(documents(rows), licenses.known_digests(spark)).collect()}
+    assert [(line, got[i]) for i, (line, _) in enumerate(cases)] == [(line, [x] if x else []) for line, x in cases]
+
+
 def spans(text):
     """The known forms as they are defined, one pattern at a time over the whole text."""
     found = []

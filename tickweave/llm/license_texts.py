@@ -1,4 +1,6 @@
-"""Published licence texts and one-line notices, and words that licence comparison treats as one."""
+"""Published licence texts, names of licences, and words that licence comparison treats as one."""
+
+from itertools import product
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -74,26 +76,89 @@ LICENSES = [
     ("Zlib", "zlib License\n" + _ZLIB),
 ]
 
-# Notices that state a work's licence in one line.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Released under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
-    ("ARR", "All rights reserved."),
+# Licences with versions: the start of their ids, the versions, and the names that a version follows.
+_VERSIONED = [
+    ("AFL", ("1.1", "1.2", "2.0", "2.1", "3.0"), ["Academic Free License"]),
+    ("AGPL", ("1.0", "3.0"), ["GNU AGPL", "GNU Affero General Public License", "Affero General Public License",
+                              "GNU Affero General Public License (AGPL)"]),
+    ("Apache", ("1.0", "1.1", "2.0"), ["Apache Software License", "ASL", "Apache Public License"]),
+    ("Artistic", ("1.0", "2.0"), ["Perl Artistic License"]),
+    ("BSL", ("1.0",), ["Boost Software License", "Boost License"]),
+    ("BUSL", ("1.1",), ["Business Source License"]),
+    ("CC0", ("1.0",), ["CC Zero", "Creative Commons Zero", "Creative Commons CC0", "Creative Commons Zero (CC0)"]),
+    ("CDDL", ("1.0", "1.1"), ["Common Development and Distribution License",
+                              "Common Development and Distribution License (CDDL)"]),
+    ("CPL", ("1.0",), ["Common Public License"]),
+    ("ECL", ("1.0", "2.0"), ["Educational Community License"]),
+    ("Elastic", ("2.0",), ["ELv2"]),
+    ("EPL", ("1.0", "2.0"), ["Eclipse Public License", "Eclipse Public License (EPL)"]),
+    ("EUPL", ("1.0", "1.1", "1.2"), ["European Union Public License", "European Union Public License (EUPL)"]),
+    ("GFDL", ("1.1", "1.2", "1.3"), ["GNU FDL", "GNU Free Documentation License",
+                                     "GNU Free Documentation License (GFDL)"]),
+    ("GPL", ("1.0", "2.0", "3.0"), ["GNU GPL", "GNU General Public License", "General Public License",
+                                    "GNU General Public License (GPL)", "GNU Public License"]),
+    ("LGPL", ("2.0", "2.1", "3.0"), ["GNU LGPL", "GNU Lesser General Public License", "Lesser General Public License",
+                                     "GNU Library General Public License", "GNU Lesser General Public License (LGPL)"]),
+    ("MPL", ("1.0", "1.1", "2.0"), ["Mozilla Public License", "Mozilla Public License (MPL)"]),
+    ("ODbL", ("1.0",), ["Open Database License", "Open Data Commons Open Database License",
+                        "Open Database License (ODbL)"]),
+    ("ODC-By", ("1.0",), ["Open Data Commons Attribution License"]),
+    ("OFL", ("1.0", "1.1"), ["SIL OFL", "SIL Open Font License", "Open Font License"]),
+    ("OSL", ("1.0", "2.0", "2.1", "3.0"), ["Open Software License"]),
+    ("PDDL", ("1.0",), ["Open Data Commons Public Domain Dedication and License", "Public Domain Dedication and License"]),
+    ("PHP", ("3.0", "3.01"), []),
+    ("SSPL", ("1.0",), ["Server Side Public License"]),
+    ("ZPL", ("1.1", "2.0", "2.1"), ["Zope Public License"]),
 ]
 
+_UNVERSIONED = {
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause", "BSD 0-Clause"],
+    "BSD": ["BSD-style"],
+    "BSD-2-Clause": ["2-Clause BSD", "Two-Clause BSD", "BSD Two-Clause", "Simplified BSD", "FreeBSD",
+                     'BSD 2-Clause "Simplified"'],
+    "BSD-3-Clause": ["3-Clause BSD", "Three-Clause BSD", "BSD Three-Clause", "New BSD", "Modified BSD", "Revised BSD",
+                     'BSD 3-Clause "New" or "Revised"'],
+    "BSD-4-Clause": ["4-Clause BSD", "Four-Clause BSD", "Original BSD", 'BSD 4-Clause "Original" or "Old"'],
+    "ISC": ["Internet Systems Consortium", "ISC (ISCL)"],
+    "MIT": ["Expat", "MIT (MIT)", "MIT/Expat", "Expat (MIT)", "MIT (Expat)", "MIT-style"],
+    "MIT-0": ["MIT No Attribution"],
+    "MS-PL": ["Microsoft Public License", "Microsoft Public License (Ms-PL)"],
+    "MS-RL": ["Microsoft Reciprocal License"],
+    "NCSA": ["University of Illinois/NCSA Open Source License"],
+    "PostgreSQL": [],
+    "PSF-2.0": ["Python Software Foundation License", "PSF License", "Python Software Foundation License Version 2"],
+    "Unlicense": [],
+    "WTFPL": ["Do What The F*ck You Want To Public License"],
+    "X11": ["MIT/X11", "X11 (MIT)"],
+    "Zlib": ["zlib/libpng"],
+}
+
+_CC_TERMS = {"BY": ["Attribution"], "NC": ["NonCommercial", "Non-Commercial"], "SA": ["ShareAlike", "Share-Alike"],
+             "ND": ["NoDerivatives", "No-Derivatives", "NoDerivs", "No-Derivs"]}
+_CC_KINDS = ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+
+
+def license_names() -> list[tuple[str, str]]:
+    """(license_id, name) of common licences in full, in short and as SPDX identifier.
+
+    An id with a version stands for "only" and "or later" alike; a name without version has the id without it.
+    """
+    kinds = [(f"CC-{kind}", ("1.0", "2.0", "2.5", "3.0", "4.0"),
+              [f"Creative Commons {kind}", *(f"{start} {'-'.join(terms)}" for start in ("Creative Commons", "CC")
+                                             for terms in product(*(_CC_TERMS[t] for t in kind.split("-"))))])
+             for kind in _CC_KINDS]
+    out = [(name, x) for name, others in _UNVERSIONED.items() for x in (name, *others)]
+    for start, versions, names in [*_VERSIONED, *kinds]:
+        for version in ("", *versions):
+            name = f"{start}-{version}".rstrip("-")
+            full = [f"{x} {version}" for x in names]
+            out += [(name, x) for x in (name, *full, *(f"{x} ({name})" for x in full))]
+    return out
+
+
+# Lines that state a work's terms without naming a licence.
+NOTICES = [("ARR", "All rights reserved.")]
+
 # Spellings that licence comparison treats as the same word.
 EQUIVALENT_WORDS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "analyse": "analyze", "artefact": "artifact",

@@ -9,11 +9,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm.license_texts import EQUIVALENT_WORDS, LICENSES, NOTICES
+from tickweave.llm.license_texts import EQUIVALENT_WORDS, LICENSES, NOTICES, license_names
 
 # A holder's line: the sign or word with another sign, "by" or a year.
 COPYRIGHT_LINE = re.compile(r"\W*(?:copyright|\(c\)|©)(?:\s*(?:\(c\)|©|by\b)|.*\b(?:19|20)\d\d\b)")
 WORD = re.compile(r"[^\W_]+")
+# A canonical sentence that puts a work under a licence, with the licence's name at its end.
+NOTICE = re.compile(r"(?:spdx license identifier|license|(?:(?:this|these|the|all) (?:\w+ ){1,4}(?:is|are) )?"
+                    r"(?:(?:made )?(?:licensed|released|distributed|published|provided|available) under|subject to))"
+                    r" (?:the terms of )?(?:an? )?(.+)")
+NOTICE_LENGTH = 300
+# What spellings of one licence's name differ in.
+FILLER = {"the", "license", "version", "international", "unported", "generic", "universal"}
+VERSION = re.compile(r"(?<!\d)v? ?(?=\d)")
+AFTER_NAME = re.compile(r"(?: only| or later| or (?:at your option )?any later"
+                        r"| you may not use this \w+ except in compliance with"
+                        r"|(?: to view a copy of this visit)? http creativecommons org [a-z ]+\d \d)+$")
 
 
 def canonical_lines(text: str) -> list[str]:
@@ -29,7 +40,17 @@ def canonical_lines(text: str) -> list[str]:
     return out
 
 
+def without_wording(canonical: str) -> str:
+    """A notice as its licence's bare name behind a colon, which no canonical text holds; any other text as it is."""
+    notice = NOTICE.fullmatch(canonical) if len(canonical) <= NOTICE_LENGTH else None
+    if not notice:
+        return canonical
+    name = " ".join(x for x in VERSION.sub(" ", notice[1]).split() if x not in FILLER)
+    return ":" + re.sub(r"(?<=\d) 0\b", "", AFTER_NAME.sub("", name))
+
+
 def digest(canonical: str) -> bytes | None:
+    canonical = without_wording(canonical)
     return hashlib.blake2b(canonical.encode(), digest_size=16).digest() if canonical else None
 
 
@@ -50,7 +71,8 @@ def all_digests(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, more: dict[str, str] | None = None) -> DataFrame:
     """(digest, license_id) of the built-in licences and notices and of ``more``, a small dictionary of texts by id."""
-    rows = {(digests(text)[0], name) for name, text in [*LICENSES, *NOTICES, *(more or {}).items()]}
+    named = [(name, f"Licensed under {x}") for name, x in license_names()]
+    rows = {(digests(text)[0], name) for name, text in [*LICENSES, *NOTICES, *named, *(more or {}).items()]}
     return spark.createDataFrame(sorted((bytearray(d), name) for d, name in rows if d),
                                  "digest binary, license_id string")
 
