@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tickweave.llm import licenses, secret_scan, vector_search
-from tickweave.llm.license_texts import LICENSES
+from tickweave.llm.license_texts import LICENSES, published
 
 
 def test_licences_are_known_in_any_layout(spark, documents):
@@ -48,6 +48,28 @@ def test_notices_name_a_licence_in_any_usual_sentence(spark, documents):
     assert [(line, got[i]) for i, (line, _) in enumerate(cases)] == [(line, [x] if x else []) for line, x in cases]
 
 
+def test_long_licences_are_known_whole_and_without_title_or_appendix(spark, documents):
+    texts = dict(published())
+    assert {"Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0",
+            "CC0-1.0", "GFDL-1.3"} <= set(texts)
+    apache, gpl = texts["Apache-2.0"], texts["GPL-2.0"]
+    street = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+    assert gpl.count(street) == 2
+    cases = [*texts.items(),
+             ("Apache-2.0", apache[apache.index("TERMS AND"):apache.index("APPENDIX:")]),
+             ("Apache-2.0", apache[apache.index("1. Definitions"):apache.index("END OF TERMS")]),
+             ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody")),
+             ("GPL-2.0", gpl[gpl.index("Preamble"):gpl.index("How to Apply")]),
+             ("GPL-2.0", gpl.replace(street, "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+             ("MPL-2.0", texts["MPL-2.0"][:texts["MPL-2.0"].index("Exhibit A - Source")]),
+             ("BSD-3-Clause", "Copyright (c) 2031, Nobody\nAll rights reserved.\n\n" +
+              next(x for name, x in LICENSES if name == "BSD-3-Clause")),
+             (None, gpl[:len(gpl) // 2]), (None, apache + "\nAnd more.")]
+    got = {r["doc_id"]: r["license_id"] for r in licenses.license_scan(
+        documents([(i, x) for i, (_, x) in enumerate(cases)]), licenses.known_digests(spark)).collect()}
+    assert [got[i] for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def spans(text):
     """The known forms as they are defined, one pattern at a time over the whole text."""
     found = []

@@ -1,5 +1,6 @@
 """Published licence texts, names of licences, and words that licence comparison treats as one."""
 
+from importlib.resources import files
 from itertools import product
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -58,7 +59,7 @@ required.
 
 3. This notice may not be removed or altered from any source distribution."""
 
-# Whole licences, with and without their title line.
+# Short licences, with and without their title line.
 LICENSES = [
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License\n" + _MIT_GRANT),
@@ -76,6 +77,14 @@ LICENSES = [
     ("Zlib", "zlib License\n" + _ZLIB),
 ]
 
+
+
+def published() -> list[tuple[str, str]]:
+    """(license_id, text) of the long licences that the package holds as files."""
+    return [(x.name.removesuffix(".txt"), x.read_text("utf-8"))
+            for x in (files(__package__) / "published").iterdir() if x.name.endswith(".txt")]
+
+
 # Licences with versions: the start of their ids, the versions, and the names that a version follows.
 _VERSIONED = [
     ("AFL", ("1.1", "1.2", "2.0", "2.1", "3.0"), ["Academic Free License"]),

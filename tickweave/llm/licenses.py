@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm.license_texts import EQUIVALENT_WORDS, LICENSES, NOTICES, license_names
+from tickweave.llm.license_texts import EQUIVALENT_WORDS, LICENSES, NOTICES, license_names, published
 
 # A holder's line: the sign or word with another sign, "by" or a year.
 COPYRIGHT_LINE = re.compile(r"\W*(?:copyright|\(c\)|©)(?:\s*(?:\(c\)|©|by\b)|.*\b(?:19|20)\d\d\b)")
@@ -25,6 +25,24 @@ VERSION = re.compile(r"(?<!\d)v? ?(?=\d)")
 AFTER_NAME = re.compile(r"(?: only| or later| or (?:at your option )?any later"
                         r"| you may not use this \w+ except in compliance with"
                         r"|(?: to view a copy of this visit)? http creativecommons org [a-z ]+\d \d)+$")
+# Canonical lines at which copies of a long licence begin when title or preamble are left out, and at which they end
+# when the advice on its use is.
+BEGINNING = re.compile(r"everyone is permitted to copy|this is the first released version|(?:0 )?preamble$"
+                       r"|terms and conditions(?: for .*)?$|0 this license (?:agreement )?applies"
+                       r"|0 (?:additional )?definitions$|1 definitions$|cc0 1 0 universal$|creative commons corporation is|statement of purpose$"
+                       r"|this version of the gnu lesser|the intent of this document")
+END = re.compile(r"end of terms and conditions$|(?:appendix |addendum )?how to (?:apply|use) th\w+ .*\byour\b"
+                 r"|exhibit [ab] (?:mozilla|source|incompatible)|the end$")
+PLACEHOLDER = re.compile(r"copyright yyyy name of")
+# What editions of one GNU licence differ in: the foundation's address and names in examples.
+EDITIONS = [(re.compile(x), y) for x, y in [
+    (r" (?:675 mass ave(?:nue)?|59 temple pl(?:ace)?|51 franklin st(?:reet)?)(?: suite 330| fifth floor)?"
+     r" (?:boston|cambridge) ma \d{5}(?: \d{4})?(?: usa)?\b", ""),
+    (r" http (?:www )?fsf org\b", ""),
+    (r"\bif not see http www gnu org licenses\b", "if not write to the free software foundation inc"),
+    (r"\borg philosophy why not lgpl\b", "org licenses why not lgpl"),
+    (r"\buse the gnu library general public license instead\b", "use the gnu lesser general public license instead"),
+    (r"\b19yy\b", "year"), (r"\bmoe ghoul\b", "ty coon")]]
 
 
 def canonical_lines(text: str) -> list[str]:
@@ -54,10 +72,29 @@ def digest(canonical: str) -> bytes | None:
     return hashlib.blake2b(canonical.encode(), digest_size=16).digest() if canonical else None
 
 
+def whole(lines: list[str]) -> str:
+    """Canonical lines as one text, alike for all editions of a licence and whether or not rights are reserved above it."""
+    text = " ".join(x for x in lines if x and x != "all rights reserved") or " ".join(x for x in lines if x)
+    if "general public license" in text or "free documentation license" in text:
+        for old, new in EDITIONS:
+            text = old.sub(new, text)
+    return text
+
+
 def digests(text: str) -> list[bytes | None]:
     """The digest of the whole text, then one for each line; null where nothing is left to compare."""
     lines = canonical_lines(text)
-    return [digest(" ".join(x for x in lines if x)), *(digest(x) for x in lines)]
+    return [digest(whole(lines)), *(digest(x) for x in lines)]
+
+
+def parts_digests(text: str) -> set[bytes]:
+    """Digests of a long licence with and without its title, preamble and advice on use."""
+    lines = canonical_lines(text)
+    ends = [i for i, x in enumerate(lines) if END.match(x)]
+    starts = [i for i, x in enumerate(lines[:ends[0] if ends else None]) if BEGINNING.match(x)]
+    parts = [lines[a:b] for a in (0, *starts) for b in (*ends, *(i + 1 for i in ends), len(lines))]
+    # A placeholder that was filled in is a copyright line.
+    return {digest(whole(x)) for part in parts for x in (part, [y for y in part if not PLACEHOLDER.match(y)])}
 
 
 def all_digests(text: Column) -> Column:
@@ -73,6 +110,7 @@ def known_digests(spark: SparkSession, more: dict[str, str] | None = None) -> Da
     """(digest, license_id) of the built-in licences and notices and of ``more``, a small dictionary of texts by id."""
     named = [(name, f"Licensed under {x}") for name, x in license_names()]
     rows = {(digests(text)[0], name) for name, text in [*LICENSES, *NOTICES, *named, *(more or {}).items()]}
+    rows |= {(d, name) for name, text in published() for d in parts_digests(text)}
     return spark.createDataFrame(sorted((bytearray(d), name) for d, name in rows if d),
                                  "digest binary, license_id string")
 
