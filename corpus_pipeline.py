@@ -34,11 +34,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the least doc_id of every group of near-duplicates; documents without an id stay."""
-    prepare(spark)
-    others = (simhash.near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("other"))
-              .distinct())
-    return docs.join(others, docs["doc_id"] == others["other"], "left_anti")
+    """One row of every group of near-duplicates: that with the least doc_id; one without an id if no other is there."""
+    # Rows get numbers of their own, since an id can be missing or repeated; written, they stay the same in every read.
+    target = run_folder(prepare(spark), "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(f"{target}/rows")
+    rows = spark.read.parquet(f"{target}/rows")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    # Written as well, so that Spark knows their size before the join: while they are few, no text is shuffled.
+    (simhash.near_duplicates(rows.select(place.alias("place"), "doc.text"), id_col="place")
+     .filter("place.row != component_id.row").select("place.row").write.parquet(f"{target}/others"))
+    return rows.join(spark.read.parquet(f"{target}/others"), "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tickweave.llm import decontaminate, line_dedup, simhash
 from tickweave.llm.components import components
 
@@ -87,6 +88,16 @@ def test_groups_equal_those_of_all_pairs(documents, monkeypatch):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, documents):
+    a, b, c, d = (" ".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz", k=80)) for i in range(4))
+    rows = [(5, a), (5, a), (None, b), (None, b), (3, c), (7, c), (7, d), (None, a)]
+    docs = documents(rows)
+    got = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert got.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == Counter([(5, a), (None, b), (3, c), (7, d)])
+    assert corpus_pipeline.keep_one_of_each(spark, documents([]), "").count() == 0
+
+
 def test_components_of_a_long_path_a_star_and_null_links(spark):
     links = [(i, i + 1) for i in range(60)] + [(500, 100 + i) for i in range(40)] + [(7, None), (900, 900), (3, 2)]
     got = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
