@@ -96,3 +96,9 @@ def test_sample_is_bounded_and_leaves_out_held_out_rows(spark, documents):
     unseen = {r["text"] for r in docs.filter(held_out(F.col("doc_id"))).collect()}
     assert len(unseen) > 20 and not unseen & {t for t, _ in sample}
     assert labelled_sample(docs, labels, "toxic", 30) == [("text 3", 0)]
+
+
+def test_sample_takes_one_text_of_a_repeated_key(spark, documents):
+    docs = documents([(3, f"text {i}") for i in range(50, 10, -1)] + [(3, None), (4, "other")])
+    labels = spark.createDataFrame([(3, 0), (4, 1)], "doc_id long, quality int")
+    assert labelled_sample(docs, labels, "quality", 30) == [("text 11", 0), ("other", 1)]

@@ -52,8 +52,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
                     id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, int]]:
     """At most ``per_class`` (text, label) pairs of each class, none of them held out.
 
-    The choice follows a hash of the key, so it is the same in every run.  Rows with a null key or label and texts of
-    more than ``max_chars`` characters are left out of training only.
+    The choice follows a hash of the key, so it is the same in every run.  A key that several rows have gives its least
+    text, so that what is gathered is bounded by the keys chosen, however often one is repeated.  Rows with a null key
+    or label and texts of more than ``max_chars`` characters are left out of training only.
     """
     known = (labels.select(F.col(id_col).alias("key"), F.col(label).cast("int").alias("label"))
              .filter("key is not null and label in (0, 1)").filter(~held_out(F.col("key"))).distinct())
@@ -64,7 +65,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         # Long texts are rare: half as many keys again leave enough after the length filter.
         part = known.filter(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(per_class * 3 // 2)
         chosen = part if chosen is None else chosen.union(part)
-    found = short.join(F.broadcast(chosen), "key").orderBy(F.xxhash64("key"), "key", "text")
+    found = (short.join(F.broadcast(chosen), "key").groupBy("key", "label").agg(F.min("text").alias("text"))
+             .orderBy(F.xxhash64("key"), "key"))
     out: dict[int, list[tuple[str, int]]] = {0: [], 1: []}
     for row in found.collect():
         if len(out[row["label"]]) < per_class:
