@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickweave.llm import bpe, token_counts
+from tickweave.llm.texts import Memo
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
@@ -55,6 +56,27 @@ def test_null_text_has_no_ids(spark, documents):
     assert documents([]).select(bpe.encode(F.col("text"), ranks)).count() == 0
 
 
+def test_long_texts_without_white_space_leave_nothing_behind():
+    encoder, counter = bpe.ByteBPE({bytes([i]): i for i in range(256)}), token_counts.load(open(DEFINITION, "rb").read())
+    before = len(counter.known)
+    for i in range(20):
+        text = f"{'ab' * 2000}{i}"
+        assert len(encoder.encode(text)) == 4 * len(text)
+        assert counter.count(text) == counter.count(text)
+    assert max(map(len, encoder.units), default=0) <= Memo.LONGEST >= max(map(len, encoder.pieces), default=0)
+    assert len(counter.known) == before
+
+
+def test_memos_of_a_process_share_their_room(monkeypatch):
+    monkeypatch.setattr(Memo, "ROOM", 10)
+    monkeypatch.setattr(Memo, "held", 0)
+    earlier, later = Memo(str), Memo(lambda x: earlier[x] * 2)
+    for i in range(100):
+        assert later[i] == str(i) * 2
+        assert len(earlier) + len(later) <= 10
+    assert earlier.keys().isdisjoint(range(90))
+
+
 @pytest.mark.parametrize("chunk, overlap", [(1 << 20, 256), (64, 8), (200, 16), (5, 2)])
 def test_counts_equal_those_of_the_library_whatever_the_chunk(chunk, overlap):
     counter = token_counts.load(open(DEFINITION, "rb").read())

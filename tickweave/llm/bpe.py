@@ -39,8 +39,8 @@ class ByteBPE:
         self.split = regex.compile(SPLIT).findall
         self.neighbours = Memo(lambda pair: self._stay_apart(*pair))
         self.prefixes = Memo(self._longest_prefix)
-        self.pieces = Memo(lambda piece: self._pack(self.encode_piece(piece.encode())), 400_000)
-        self.units = Memo(lambda unit: b"".join([self.pieces[x] for x in self.split(unit)]), 400_000)
+        self.pieces = Memo(lambda piece: self._pack(self.encode_piece(piece.encode())))
+        self.units = Memo(lambda unit: b"".join([self.pieces[x] for x in self.split(unit)]))
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
@@ -126,6 +126,19 @@ def encode(text: Column, ranks: Broadcast) -> Column:
     return ids.asNondeterministic()(text)
 
 
+def encode_and_decode(text: Column, ranks: Broadcast) -> Column:
+    """``ids`` as :func:`encode` gives them and ``decoded``, the bytes that they stand for.
+
+    Both come from one call, so that each task keeps one encoder only.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def both_ways(texts: pd.Series) -> pd.DataFrame:
+        encoder = load(ranks.value)
+        ids = texts.fillna("").map(encoder.encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(encoder.decode)})
+    return both_ways.asNondeterministic()(text)
+
+
 def decode(ids: Column, ranks: Broadcast) -> Column:
     """The bytes that packed ids stand for; null for null."""
     @F.pandas_udf("binary")

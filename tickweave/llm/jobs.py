@@ -33,8 +33,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, *more: str) -> DataFrame:
     """doc_id and the columns ``more`` with the packed token ids of each text and the bytes that they decode to."""
     ranks = bpe.rank_file(spark, vocabulary(RANKS))
-    return docs.select("doc_id", *more, bpe.encode(F.col("text"), ranks).alias("ids")).select(
-        "doc_id", *more, "ids", bpe.decode(F.col("ids"), ranks).alias("decoded"))
+    return docs.select("doc_id", *more, bpe.encode_and_decode(F.col("text"), ranks).alias("made")).select(
+        "doc_id", *more, "made.*")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,12 +20,15 @@ from tickweave.session import cut_lineage
 
 SEED = 42
 CELL = 1024  # fingerprints of one bucket that a task compares with as many others at once
+BLOCK = 1 << 16  # hashes whose single bits are spread out in memory at once
 
 
 def majority(hashes: np.ndarray) -> int:
     """The 64 bits that are set in more than half of the hashes."""
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(2 * bits.sum(0, dtype=np.int64) > len(hashes), bitorder="little").view("<u8")[0])
+    octets = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
+    ones = sum(np.unpackbits(octets[i:i + BLOCK], axis=1, bitorder="little").sum(0, dtype=np.int64)
+               for i in range(0, max(1, len(octets)), BLOCK))
+    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
 def fingerprint_text(text: str, shingle: int) -> int:

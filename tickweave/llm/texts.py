@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import weakref
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +19,33 @@ UNUSUAL_SPACE = re.compile(r"[^\S \t\n\v\f\r]")
 
 
 class Memo(dict):
-    """Results of ``make`` by argument; emptied when it holds ``limit`` of them, so that a worker's memory is bounded."""
+    """Results of ``make`` by argument.
 
-    def __init__(self, make: Callable, limit: int = 300_000):
+    All memos of a process together hold at most ``ROOM`` results.  Then all are emptied, also those of operators that
+    the process no longer runs.  Texts longer than ``LONGEST`` are worked out each time, so that memory stays bounded
+    whatever the texts hold.
+    """
+
+    ROOM, LONGEST = 300_000, 64
+    everywhere: weakref.WeakSet[Memo] = weakref.WeakSet()
+    held = 0
+    __hash__ = object.__hash__
+
+    def __init__(self, make: Callable):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make = make
+        self.everywhere.add(self)
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.make(key)
+        value = self.make(key)
+        if isinstance(key, (str, bytes)) and len(key) > self.LONGEST:
+            return value
+        if Memo.held >= self.ROOM:
+            for memo in self.everywhere:
+                memo.clear()
+            Memo.held = 0
+        Memo.held += 1
+        self[key] = value
         return value
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickweave.llm.texts import UNIT, UNUSUAL_SPACE, read_bytes
 
 CHUNK, OVERLAP = 65_536, 256
-MEMO_UNITS = 500_000
+MEMO_UNITS, MEMO_CHARS = 300_000, 64  # pieces of text whose counts are remembered, and the longest of them
 
 
 def always_cut(text: str, at: int) -> bool:
@@ -63,7 +63,11 @@ class TokenCounter:
                 new = list(set(units))
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             known.update(zip(new, map(len, found)))
-        return sum([known[x] for x in units])
+        total = sum([known[x] for x in units])
+        for unit in new:
+            if len(unit) > MEMO_CHARS:
+                del known[unit]
+        return total
 
     def count_long(self, text: str, chunk: int, overlap: int) -> int:
         total, cut, end = 0, 0, min(chunk, len(text))
