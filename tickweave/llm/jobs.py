@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm import (bpe, decontaminate, licenses, line_dedup, quality, secret_scan, simhash, token_counts,
-                           toxicity, vector_search)
+from tickweave.llm import (bpe, decontaminate, filter_audit, licenses, line_dedup, prediction, quality, secret_scan,
+                           simhash, token_counts, toxicity, vector_search)
 from tickweave.llm.texts import held_out, labelled_sample, read_table
 
 RANKS, DEFINITION = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"
@@ -114,3 +114,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, item_id, similarity and start_word of every benchmark item that a document holds."""
     return decontaminate.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of them and at every step."""
+    return filter_audit.interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a model of bytes and to one of single words, learnt from nine tenths of them all."""
+    return prediction.text_scores(read_table(spark, folder, "documents"))

@@ -61,9 +61,9 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return f.read()
 
 
-def held_out(key: Column) -> Column:
-    """True for the fifth of all keys that no model learns from."""
-    return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))
+def held_out(key: Column, parts: int = 5) -> Column:
+    """True for the keys that no model learns from: one of ``parts``, by default a fifth of all."""
+    return F.coalesce(F.crc32(key.cast("string")) % parts == 0, F.lit(False))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 50_000,
