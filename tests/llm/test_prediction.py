@@ -31,10 +31,10 @@ def plain_scores(rows, context, held):
             seen = {b: c for b, c in after[before[len(before) - n:]].items() if b not in excluded}
             if not seen:
                 continue
-            whole = sum(seen.values()) + len(seen)
+            whole = sum(seen.values())
             if byte in seen:
-                return total + math.log10(seen[byte] / whole)
-            total += math.log10(len(seen) / whole)
+                return total + math.log10((seen[byte] - 0.5) / whole)
+            total += math.log10(0.5 * len(seen) / whole)
             excluded |= set(seen)
         return total - math.log10(256 - len(excluded))
 

@@ -1,8 +1,8 @@
 """Language-model scores of texts: prediction by partial matching over bytes, and single words as a base line.
 
 The model predicts each byte from the few bytes before it.  A byte never seen after that context costs an escape, and the
-next shorter context decides, without the bytes that the longer one would have given (symbol exclusion).  An escape is as
-likely as there are different bytes in the context.
+next shorter context decides, without the bytes that the longer one would have given (symbol exclusion).  Each different
+byte of a context gives half of one of its occurrences to the escape.
 
 What a byte costs depends on it and its context alone.  So the trie of contexts is a table with one row for each run of
 bytes, the cost of each run is worked out once for the whole corpus, and texts look their runs up.  Texts are handled in
@@ -11,7 +11,6 @@ blocks: each block asks for every run and word that it holds once, however often
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,6 +79,11 @@ def word_places(content: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]
     return coded.dictionary.cast("large_binary"), coded.indices.to_numpy(), words.offsets.to_numpy()[:-1]
 
 
+def word_counts(content: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    words, places, _ = word_places(content)
+    return words, np.bincount(places, minlength=len(words))
+
+
 def _uses(batches: Iterator[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
     """The different runs and words of each block, with their numbers in texts that the model learns from."""
     def of(block: int, learnt: list[bytes], other: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +94,8 @@ def _uses(batches: Iterator[pa.RecordBatch], context: int) -> Iterator[pa.Record
             keys, place = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([x[1] for x in found])).astype(np.int64) * weight
             yield table(block, pa.array(keys), pa.nulls(len(keys), pa.binary()), pa.array(counts))
-            words, places, _ = word_places(content)
-            yield table(block, pa.nulls(len(words), pa.int64()), words.cast("binary"),
-                        pa.array(np.bincount(places, minlength=len(words)) * weight))
+            words, counts = word_counts(content)
+            yield table(block, pa.nulls(len(words), pa.int64()), words.cast("binary"), pa.array(counts * weight))
 
     def table(block: int, *columns: pa.Array) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), block)), *columns],
@@ -119,46 +122,47 @@ def run_costs(counts: DataFrame, context: int) -> DataFrame:
     shorter = None
     for length in range(1, context + 2):
         mask = (1 << 8 * length) - 1
-        level = counts.groupBy(F.col("run").bitwiseAND(F.lit(mask)).alias("run")).agg(F.sum("n").alias("n"))
+        level = counts if length > context else (
+            counts.groupBy(F.col("run").bitwiseAND(F.lit(mask)).alias("run")).agg(F.sum("n").alias("n")))
         around = Window.partitionBy(F.shiftright("run", 8))  # at most 256 rows, one for each byte
         seen = F.col("n") > 0
         totals = {"total": F.sum("n").over(around), "kinds": F.count_if(seen).over(around)}
         if shorter is None:
             level = level.withColumns(totals).withColumn("escaped", -F.log10(F.lit(256) - F.col("kinds")))
         else:
-            rest = F.col("less_total") - F.col("known") + F.col("less_kinds") - F.col("kinds")
-            on = F.struct(F.when(F.col("less_n") > 0, F.log10(F.col("less_n") / rest))
-                          .when(rest > 0, F.log10((F.col("less_kinds") - F.col("kinds")) / rest) + F.col("less_escaped"))
-                          .otherwise(F.col("less_escaped")).alias("escaped"))
+            rest, new = F.col("less_total") - F.col("known"), F.col("less_kinds") - F.col("kinds")
+            escaped = (F.when(F.col("less_n") > 0, F.log10((F.col("less_n") - 0.5) / rest))
+                       .when(new > 0, F.log10(new / 2 / rest) + F.col("less_escaped")).otherwise(F.col("less_escaped")))
             level = (level.withColumn("less_run", F.col("run").bitwiseAND(F.lit(mask >> 8)))
                      .join(shorter.select(*[F.col(c).alias(f"less_{c}") for c in shorter.columns]), "less_run")
                      .withColumns(totals | {"known": F.sum(F.when(seen, F.col("less_n")).otherwise(0)).over(around)})
-                     .select("run", "n", "total", "kinds", F.when(~seen, on["escaped"]).alias("escaped")))
+                     .select("run", "n", "total", "kinds", F.when(~seen, escaped).alias("escaped")))
         shorter = level
-    whole = F.col("total") + F.col("kinds")
-    return shorter.select("run", F.when(F.col("n") > 0, F.log10(F.col("n") / whole))
-                          .when(F.col("total") > 0, F.log10(F.col("kinds") / whole) + F.col("escaped"))
+    return shorter.select("run", F.when(F.col("n") > 0, F.log10((F.col("n") - 0.5) / F.col("total")))
+                          .when(F.col("total") > 0, F.log10(F.col("kinds") / 2 / F.col("total")) + F.col("escaped"))
                           .otherwise(F.col("escaped")).alias("cost"))
 
 
-def _score(texts: pa.Table, costs: pa.Table, context: int, unknown: float) -> pa.Table:
-    """Scores of the texts of one block from the costs of its runs and learnt words; other words cost ``unknown``."""
-    of_run, of_word = costs.filter(costs["run"].is_valid()), costs.filter(costs["word"].is_valid())
-    run_keys, run_cost = of_run["run"].combine_chunks(), of_run["cost"].to_numpy()
-    word_keys = of_word["word"].combine_chunks().cast("large_binary")
-    word_cost = np.append(of_word["cost"].to_numpy(), unknown)
+def _score(texts: pa.Table, found: pa.Table, context: int, size: float) -> pa.Table:
+    """Scores of the texts of one block from the costs of its runs and the numbers of words that other blocks hold too."""
+    of_run, of_word = found.filter(found["run"].is_valid()), found.filter(found["word"].is_valid())
+    run_keys, run_cost = of_run["run"].combine_chunks(), of_run["value"].to_numpy()
+    own, counts = word_counts(texts.filter(pc.invert(texts["held_out"]))["content"].to_pylist())
+    word_keys = pa.concat_arrays([of_word["word"].combine_chunks().cast("large_binary"), own])  # the first of two counts
+    numbers = np.concatenate([of_word["value"].to_numpy(), counts, [0]])
+    word_cost = np.log10((numbers + SMOOTH) / size)
     out = []
     for part in _slices(texts["content"].to_pylist()):
         each = run_cost[pc.index_in(pa.array(runs(part, context)), run_keys).to_numpy()]
         words, places, starts = word_places(part)
-        known = pc.index_in(words, word_keys).fill_null(len(word_keys)).to_numpy()[places]
-        out.append({"n_tokens": np.diff(np.append(starts, len(known))),
-                    "n_known": np.add.reduceat((known < len(word_keys)).astype(np.int64), starts),
-                    "base_score": np.add.reduceat(word_cost[known], starts),
+        place = pc.index_in(words, word_keys).fill_null(len(word_keys)).to_numpy()[places]
+        out.append({"n_tokens": np.diff(np.append(starts, len(place))),
+                    "n_known": np.add.reduceat((numbers[place] > 0).astype(np.int64), starts),
+                    "base_score": np.add.reduceat(word_cost[place], starts),
                     "score": np.add.reduceat(each, np.cumsum([0, *[len(x) + 1 for x in part[:-1]]]))})
-    found = {name: pa.array(np.concatenate([x[name] for x in out]) if out else [], pa.int64() if kind == "long" else pa.float64())
-             for name, kind in RESULT}
-    return pa.table({"key": texts["key"], "held_out": texts["held_out"], **found})
+    done = {name: pa.array(np.concatenate([x[name] for x in out]) if out else [], pa.int64() if kind == "long" else pa.float64())
+            for name, kind in RESULT}
+    return pa.table({"key": texts["key"], "held_out": texts["held_out"], **done})
 
 
 def text_scores(docs: DataFrame, held: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -186,20 +190,27 @@ def text_scores(docs: DataFrame, held: Column | None = None, id_col: str = "doc_
     uses = spark.read.parquet(f"{target}/uses")
     of_runs, of_words = uses.filter("run is not null"), uses.filter("word is not null")
     of_runs.groupBy("run").agg(F.sum("n").alias("n")).write.parquet(f"{target}/runs")
-    of_words.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{target}/words")
+    # A block that holds all learnt uses of a word knows their number itself, so only that of other words is sent back.
+    # One block for each word, which may be any, lets the word be counted among the different ones.
+    blocks = Window.partitionBy("word")
+    elsewhere = F.col("total") != F.col("n")
+    (of_words.repartition("word").groupBy("word", "block").agg(F.sum("n").alias("n"))
+     .select("word", "block", "n", F.sum("n").over(blocks).alias("total"),
+             (F.col("block") == F.min("block").over(blocks)).alias("counted"))
+     .filter(elsewhere | F.col("counted")).select("block", F.when(elsewhere, F.col("word")).alias("word"), "total", "counted")
+     .write.parquet(f"{target}/words"))
     words = spark.read.parquet(f"{target}/words")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    kinds = words.agg(F.count_if(F.col("counted") & (F.col("total") > 0))).first()[0]
+    total = of_words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     size = total + SMOOTH * (kinds + 1)
-    costs = (of_runs.select("block", "run").join(run_costs(spark.read.parquet(f"{target}/runs"), context), "run")
-             .select("block", "run", F.lit(None).cast("binary").alias("word"), "cost")
-             .unionByName(of_words.select("block", "word").join(words.filter("n > 0"), "word").select(
-                 "block", F.lit(None).cast("long").alias("run"), "word",
-                 F.log10((F.col("n") + SMOOTH) / size).alias("cost"))))
-    unknown = math.log10(SMOOTH / size)
+    found = (of_runs.select("block", "run").join(run_costs(spark.read.parquet(f"{target}/runs"), context), "run")
+             .select("block", "run", F.lit(None).cast("binary").alias("word"), F.col("cost").alias("value"))
+             .unionByName(words.filter("word is not null").select(
+                 "block", F.lit(None).cast("long").alias("run"), "word", F.col("total").cast("double").alias("value"))))
     result = rows.drop("text").schema
     for name, kind in RESULT:
         result = result.add(name, kind)
-    scored = (texts.groupBy("block").cogroup(costs.groupBy("block"))
-              .applyInArrow(lambda left, right: _score(left, right, context, unknown), result))
+    scored = (texts.groupBy("block").cogroup(found.groupBy("block"))
+              .applyInArrow(lambda left, right: _score(left, right, context, size), result))
     return scored.select(F.col("key").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
