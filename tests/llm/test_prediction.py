@@ -43,17 +43,16 @@ def plain_scores(rows, context, held):
         data, own = b"\xff" * context + content(text) + b"\xff", [*content(text).split(), None]
         size = words.total() + 0.1 * (len(words) + 1)
         out.append((key, held(key), len(own), sum(w in words for w in own), words.total(),
-                    round(sum(math.log10((words[w] + 0.1) / size) for w in own), 6),
-                    round(sum(cost(data[i - context:i], data[i]) for i in range(context, len(data))), 6)))
+                    sum(math.log10((words[w] + 0.1) / size) for w in own),
+                    sum(cost(data[i - context:i], data[i]) for i in range(context, len(data)))))
     return out
 
 
-def scores(df):
-    return [(*r[:5], round(r[5], 6), round(r[6], 6)) for r in df.collect()]
-
-
-def in_order(rows):
-    return sorted(rows, key=str)
+def assert_equal(df, expected):
+    """Costs are passed on in single precision."""
+    found, expected = (sorted(x, key=str) for x in ([tuple(r) for r in df.collect()], expected))
+    assert [r[:5] for r in found] == [r[:5] for r in expected]
+    assert [r[5:] for r in found] == [pytest.approx(r[5:], rel=1e-6) for r in expected]
 
 
 @pytest.fixture(scope="module")
@@ -74,13 +73,13 @@ def test_scores_follow_the_rules_whatever_the_blocks(documents, rows, context, b
     def held(key):
         return key is not None and zlib.crc32(str(key).encode()) % 10 == 0
     assert any(held(k) for k, _ in rows)
-    assert in_order(scores(found)) == in_order(plain_scores(rows, context, held))
+    assert_equal(found, plain_scores(rows, context, held))
 
 
 def test_nothing_to_learn_from(documents):
     assert prediction.text_scores(documents([])).count() == 0
     found = prediction.text_scores(documents([(1, "ab"), (2, None)]), held=F.lit(True))
-    assert in_order(scores(found)) == in_order(plain_scores([(1, "ab"), (2, None)], 4, lambda key: True))
+    assert_equal(found, plain_scores([(1, "ab"), (2, None)], 4, lambda key: True))
 
 
 def test_learnt_language_is_likelier_than_shuffled_letters(documents):

@@ -27,10 +27,8 @@ BUCKETS = 4096  # parts of the dictionary that are numbered apart
 COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
 
 
-def _shard(number: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """One row that holds the matrix of these texts, its columns numbered by the shard's own words."""
-    rows = pa.Table.from_batches(batches).combine_chunks()
-    texts = rows["text"].combine_chunks().cast("large_string")
+def _counted(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The different words of some texts, and for each text in turn the places and numbers of those it holds."""
     words = pc.ascii_split_whitespace(texts)
     row, word = pc.list_parent_indices(words), words.flatten()
     real = pc.not_equal(word, "")  # white space at the ends of a text leaves empty words
@@ -38,27 +36,39 @@ def _shard(number: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     width = max(1, len(coded.dictionary))
     cells, counts = np.unique(row.filter(real).to_numpy().astype(np.int64) * width + coded.indices.to_numpy(),
                               return_counts=True)
-    starts = np.searchsorted(cells, np.arange(len(rows) + 1) * width)
+    return coded.dictionary, np.bincount(cells // width, minlength=len(texts)), cells % width, counts
+
+
+def _shard(number: int, rows: list[pa.Array], parts: list[tuple]) -> pa.RecordBatch:
+    """One row that holds the matrix of these texts, its columns numbered by the shard's own words."""
+    coded = pa.concat_arrays([x[0] for x in parts]).dictionary_encode()
+    first = np.cumsum([0, *[len(x[0]) for x in parts]])
+    places = coded.indices.to_numpy()[np.concatenate([x[2] + at for x, at in zip(parts, first)])]
+    starts = np.concatenate([[0], np.cumsum(np.concatenate([x[1] for x in parts]))])
 
     def whole(values: pa.Array) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
     return pa.RecordBatch.from_arrays(
-        [pa.array([number], pa.int64()), whole(rows["row"].combine_chunks()), whole(pa.array(starts, pa.int32())),
-         whole(pa.array(cells % width, pa.int32())), whole(pa.array(counts, pa.int32())),
-         whole(coded.dictionary.cast("string"))], ["shard", "rows", "starts", "places", "counts", "words"])
+        [pa.array([number], pa.int64()), whole(pa.concat_arrays(rows)), whole(pa.array(starts, pa.int32())),
+         whole(pa.array(places, pa.int32())), whole(pa.array(np.concatenate([x[3] for x in parts]), pa.int32())),
+         whole(coded.dictionary)], ["shard", "rows", "starts", "places", "counts", "words"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    number, held, filled = TaskContext.get().partitionId() << 32, [], 0
+    """Batches are counted as they come, so that a shard's texts are never in memory together."""
+    number, rows, parts, filled = TaskContext.get().partitionId() << 32, [], [], 0
     for batch in batches:
-        held.append(batch)
+        rows.append(batch["row"])
+        parts.append(_counted(batch["text"]))
         filled += batch["text"].nbytes
         if filled > size:
-            yield _shard(number, held)
-            number, held, filled = number + 1, [], 0
-    if held:
-        yield _shard(number, held)
+            yield _shard(number, rows, parts)
+            number, rows, parts, filled = number + 1, [], [], 0
+            pa.default_memory_pool().release_unused()
+    if rows:
+        yield _shard(number, rows, parts)
+    pa.default_memory_pool().release_unused()
 
 
 def term_matrix(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -93,15 +103,12 @@ def term_matrix(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHAR
 
 def word_numbers(matrix: DataFrame) -> DataFrame:
     """For each row of a :func:`term_matrix`: ``row``, n_words (the sum of the row) and n_terms (its nonzero cells)."""
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                starts, counts = (batch[c][i].values.to_numpy() for c in ("starts", "counts"))
-                total = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-                yield pa.RecordBatch.from_arrays([batch["rows"][i].values, pa.array(np.diff(total[starts])),
-                                                  pa.array(np.diff(starts).astype(np.int64))], ["row", "n_words", "n_terms"])
-    schema = T.StructType().add("row", matrix.schema["rows"].dataType.elementType).add("n_words", "long").add("n_terms", "long")
-    return matrix.select("rows", "starts", "counts").mapInArrow(sums, schema)
+    def numbers(i: Column) -> Column:
+        start, end = F.get("starts", i), F.get("starts", i + 1)
+        own = F.slice("counts", start + 1, end - start)
+        return F.struct(F.get("rows", i).alias("row"), F.aggregate(own, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_words"),
+                        (end - start).alias("n_terms"))
+    return matrix.select(F.inline(F.transform(F.sequence(F.lit(0), F.size("rows") - 1), numbers)))
 
 
 def failures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "source",

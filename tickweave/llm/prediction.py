@@ -25,7 +25,7 @@ from tickweave.session import run_folder
 
 CONTEXT = 5  # bytes from which the next one is predicted, at most 7
 END = b"\xff"  # ends a text, and stands for what is before it; UTF-8 never holds this byte
-BLOCK_BYTES, SLICE_BYTES = 32 << 20, 4 << 20  # text that is looked up together, and that is in memory as numbers at once
+BLOCK_BYTES, SLICE_BYTES = 32 << 20, 1 << 20  # text that is looked up together, and that is in memory as numbers at once
 SMOOTH = 0.1
 RESULT = (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))
 
@@ -80,8 +80,14 @@ def word_places(content: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]
 
 
 def word_counts(content: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    words, places, _ = word_places(content)
-    return words, np.bincount(places, minlength=len(words))
+    """The different words of the texts and how often each stands there."""
+    parts = [(pa.array([], pa.large_binary()), np.zeros(0, np.int64))]
+    for part in _slices(content):
+        words, places, _ = word_places(part)
+        parts.append((words, np.bincount(places, minlength=len(words))))
+    coded = pa.concat_arrays([words for words, _ in parts]).dictionary_encode()
+    counts = np.bincount(coded.indices.to_numpy(), np.concatenate([n for _, n in parts]), len(coded.dictionary))
+    return coded.dictionary, counts.astype(np.int64)
 
 
 def _uses(batches: Iterator[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
@@ -146,6 +152,7 @@ def run_costs(counts: DataFrame, context: int) -> DataFrame:
 def _score(texts: pa.Table, found: pa.Table, context: int, size: float) -> pa.Table:
     """Scores of the texts of one block from the costs of its runs and the numbers of words that other blocks hold too."""
     of_run, of_word = found.filter(found["run"].is_valid()), found.filter(found["word"].is_valid())
+    del found
     run_keys, run_cost = of_run["run"].combine_chunks(), of_run["value"].to_numpy()
     own, counts = word_counts(texts.filter(pc.invert(texts["held_out"]))["content"].to_pylist())
     word_keys = pa.concat_arrays([of_word["word"].combine_chunks().cast("large_binary"), own])  # the first of two counts
@@ -162,6 +169,7 @@ def _score(texts: pa.Table, found: pa.Table, context: int, size: float) -> pa.Ta
                     "score": np.add.reduceat(each, np.cumsum([0, *[len(x) + 1 for x in part[:-1]]]))})
     done = {name: pa.array(np.concatenate([x[name] for x in out]) if out else [], pa.int64() if kind == "long" else pa.float64())
             for name, kind in RESULT}
+    pa.default_memory_pool().release_unused()
     return pa.table({"key": texts["key"], "held_out": texts["held_out"], **done})
 
 
@@ -204,7 +212,8 @@ def text_scores(docs: DataFrame, held: Column | None = None, id_col: str = "doc_
     total = of_words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     size = total + SMOOTH * (kinds + 1)
     found = (of_runs.select("block", "run").join(run_costs(spark.read.parquet(f"{target}/runs"), context), "run")
-             .select("block", "run", F.lit(None).cast("binary").alias("word"), F.col("cost").alias("value"))
+             .select("block", "run", F.lit(None).cast("binary").alias("word"),
+                     F.col("cost").cast("float").cast("double").alias("value"))  # shuffled in half the room
              .unionByName(words.filter("word is not null").select(
                  "block", F.lit(None).cast("long").alias("run"), "word", F.col("total").cast("double").alias("value"))))
     result = rows.drop("text").schema
