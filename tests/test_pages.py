@@ -5,8 +5,12 @@ the odd cases captured pages show: hidden duplicates, comments and entities
 inside values, non-breaking spaces, short rows, missing attributes.
 """
 
+import datetime as dt
+
 from tickweave.functions import pages as hp
 from tickweave.operators import pages as ops
+from tickweave.plans import pages as plans
+from tickweave.sources import tables
 
 QUOTE = """<html><body><div data-test="instrument-price-last">7.94</div>
 <div data-test="instrument-header-details"><div>
@@ -78,7 +82,22 @@ def test_board_rows():
     rows = hp.board_records(BOARD)
     assert rows[0]["indice"] == "S&P 500" and rows[0]["last"] == "5,000.10" and rows[0]["error"] is None
     assert rows[1]["indice"] is None and rows[1]["error"] == "missing_element"
-    assert rows[2]["time"] is None and rows[2]["error"] == "missing_element"
+    assert rows[2]["time"] is None and rows[2]["error"] is None  # all cells are there, only the attribute is not
+
+
+def test_board_snapshots_need_a_time(spark, tmp_path):
+    feed = ("https://x.test/board", None, "board", None, "securities.json", None, ".", ",", "yyyy-MM-dd")
+    whole = BOARD.replace("<time>21:00</time>", '<time datetime="2024-03-25T20:59:58Z">20:59</time>')
+    seen = dt.datetime(2024, 3, 25, 18, tzinfo=dt.timezone.utc)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, rows in (("feeds", [feed]), ("captured_pages", [(1, feed[0], BOARD, seen), (2, feed[0], whole, seen)]),
+                       ("instruments", [("spx", "S&P 500", "index", "USD", "points", "America/New_York")])):
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {(r["page_id"], r["row_no"]): r for r in plans.board_capture(spark, str(tmp_path)).collect()}
+    assert set(found) == {(1, 0), (2, 0), (2, 2)}
+    first = found[1, 0]
+    assert (first["instrument"], str(first["price"])) == ("spx", "5000.1000")
+    assert first["capture_day"] == dt.date(2024, 3, 26)  # past midnight where the board is read
 
 
 def test_routed_extraction_and_report(spark):

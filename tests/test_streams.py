@@ -163,6 +163,35 @@ def test_interleaved_files_give_the_batch_result(spark, sf001, slice_messages):
     assert ok, why
 
 
+@pytest.mark.parametrize("first, second", [(1_000_000, 1_000_000), (1_000_000, 700), (600, 1_000_000), (800, 500)])
+def test_new_messages_after_a_stop_give_the_batch_result(spark, sf001, first, second):
+    root = tempfile.mkdtemp(prefix="resume-test-")
+    feeds, stored = tables.read(spark, sf001, "feeds"), spark.read.parquet(f"{sf001}/messages.parquet")
+    middle = dt.datetime.fromtimestamp(stored.selectExpr("percentile_approx(unix_seconds(timestamp), 0.5)").first()[0],
+                                       dt.timezone.utc)
+    stored.filter(F.col("timestamp") < F.lit(middle)).write.parquet(f"{root}/messages")
+    qs.clean_quotes_by_arrival(spark, f"{root}/messages", feeds, f"{root}/out", first)
+    stored.filter(F.col("timestamp") >= F.lit(middle)).write.mode("append").parquet(f"{root}/messages")
+    qs.clean_quotes_by_arrival(spark, f"{root}/messages", feeds, f"{root}/out", second)
+    got = qs.read_table(spark, f"{root}/out", "quotes").select("instrument", "ts", "price", "seen_at", "seq").collect()
+    ok, why = same(got, messages.dedup_quote_stream_batch(spark, sf001).collect())
+    assert ok, why
+
+
+def test_messages_of_several_writers_wait_until_they_are_settled(spark):
+    root = tempfile.mkdtemp(prefix="settle-test-")
+
+    def arrive(*rows):
+        _messages(spark, rows).write.mode("append").parquet(f"{root}/messages")
+        qs.clean_quotes_by_arrival(spark, f"{root}/messages", _gold(spark), f"{root}/out", settle_seconds=120)
+        return sorted(r["seq"] for r in qs.read_table(spark, f"{root}/out", "quotes").collect())
+
+    assert arrive((0, 0, 1), (5, 5, 2), (6, 6, 3)) == [1]  # offsets 2 and 3 came in the last two minutes
+    assert arrive((4.5, 4, 4), (9, 9, 5)) == [1, 2, 3, 4]  # 4 was stored by another writer after later ones
+    assert arrive((2, 2, 6), (20, 20, 7)) == [1, 2, 3, 4, 5]  # 6 is far too late to be put in order
+    assert [r["offset"] for r in spark.read.parquet(f"{root}/out/stored_late").collect()] == [6]
+
+
 def test_a_repeated_tick_stays_one_state_row_and_disorder_stops_the_stream(spark):
     root = tempfile.mkdtemp(prefix="state-test-")
     for i in range(5):

@@ -204,7 +204,7 @@ def board_records(html: str) -> list[dict]:
             rec[name] = text(cells[i]) if i < len(cells) else None
         rec["time"] = when.attrs.get("datetime") if when is not None else None
         rec["cells"] = len(cells)
-        complete = rec["indice"] is not None and len(cells) >= 8 and rec["time"] is not None
+        complete = rec["indice"] is not None and len(cells) >= 8  # the time may lack its attribute
         rec["error"] = None if complete else "missing_element"
         out.append(rec)
     return out

@@ -201,7 +201,7 @@ def board_rows(spark: SparkSession, base: str, tz: str = BOARD_TZ) -> DataFrame:
     """Typed, valid index-board rows with the instrument named by the board and the capture day."""
     r = routed(spark, base)
     b = pages.extract_board(r, passthrough=("page_id", "fetched_at"))
-    b = b.filter(F.col("error").isNull())
+    b = b.filter(F.col("error").isNull() & F.col("time").isNotNull())
     fields = [parsing.number("price", "last"), parsing.number("high"), parsing.number("low"),
               parsing.number("change"), parsing.number("pct", "percent"), parsing.timestamp("ts", "time")]
     t = parsing.type_fields(b, fields, ["page_id", "row_no", "indice", "fetched_at"], ",", ".", prior_error=None)

@@ -31,6 +31,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it doesn't exist."""
+    p, fs = _jvm_path(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(p) if x.isDirectory()] if fs.exists(p) else []
+
+
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write a new folder that readers of its parent see complete or not at all."""
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staged = f"{parent}.staged-{uuid.uuid4().hex[:12]}/{name}"
+    df.write.parquet(staged)
+    (source, fs), (target, _), (folder, _) = (_jvm_path(spark, x) for x in (staged, path, parent))
+    fs.mkdirs(folder)
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {staged} to {path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this module created in the same run (a staging copy)."""
     p, fs = _jvm_path(spark, path)
