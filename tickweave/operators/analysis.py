@@ -286,3 +286,41 @@ def reconcile_quotes_with_history(history: DataFrame, live: DataFrame) -> DataFr
     diff = (F.col("live_close") - F.col("history_close")).cast("decimal(18,4)")
     return j.select("instrument", "day", "history_close", "live_close", diff.alias("diff"),
                     safe_ratio(diff, F.abs(F.col("history_close"))).alias("rel_diff"))
+
+
+def momentum_groups(fluct: DataFrame, sessions: int = 20, groups: int = 5) -> DataFrame:
+    """What instruments return in the next session, by how much they rose over the last ``sessions``.
+
+    On each day the instruments are ordered by their past return, ties by name, and cut into ``groups`` of nearly equal
+    size; days with fewer instruments than groups are left out.  One row for each year and group.
+    """
+    w = by_instrument()
+    before = F.lag("close", sessions).over(w)
+    past = safe_ratio(F.col("close") - F.col("before"), F.abs("before"))
+    rows = (fluct.select("instrument", "day", "close", before.alias("before"), F.lead("ret").over(w).alias("next"))
+            .withColumn("past", past).filter("past is not null and next is not null"))
+    day = Window.partitionBy("day")
+    ranked = rows.select("day", "next", F.ntile(groups).over(day.orderBy("past", "instrument")).alias("quintile"),
+                         F.count("*").over(day).alias("members")).filter(F.col("members") >= groups)
+    return ranked.groupBy(F.year("day").alias("year"), "quintile").agg(
+        F.count("*").alias("n"), F.avg("next").alias("mean_next"), F.avg((F.col("next") > 0).cast("double")).alias("up_share"))
+
+
+def weighted_volatility(fluct: DataFrame, keep: float = 0.94) -> DataFrame:
+    """Exponentially weighted volatility of ``ret``: each session keeps ``keep`` of the variance before it.
+
+    The variance starts with the first return and stays as it is where a return is missing.  Each instrument's sessions are
+    folded in order; a series is as long as the calendar, whatever the number of captures.
+    """
+    series = fluct.groupBy("instrument").agg(F.array_sort(F.collect_list(F.struct("day", "ret"))).alias("sessions"))
+
+    def folded(state: Column, session: Column) -> Column:
+        square = session["ret"] * session["ret"]
+        variance = F.when(square.isNull(), state["variance"]).otherwise(
+            F.coalesce(keep * state["variance"] + (1 - keep) * square, square))
+        return F.struct(variance.alias("variance"), F.concat(state["path"], F.array(F.sqrt(variance))).alias("path"))
+
+    start = F.struct(F.lit(None).cast("double").alias("variance"), F.array().cast("array<double>").alias("path"))
+    path = F.aggregate("sessions", start, folded, lambda state: state["path"])
+    return (series.select("instrument", F.inline(F.arrays_zip("sessions", path.alias("vol"))))
+            .select("instrument", "sessions.day", "sessions.ret", "vol").filter("vol is not null"))

@@ -253,3 +253,35 @@ def activity_sessions(quotes: DataFrame, gap_seconds: int = 600, bucket_seconds:
     return (q.groupBy("instrument", "session_start")
             .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("quotes"),
                  F.min_by("price", "ts").alias("first_price"), F.max_by("price", "ts").alias("last_price")))
+
+
+def difference(old: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Rows that two stores with one row for each key don't share.
+
+    ``change`` is added, removed or changed; ``fields`` names the differing ``values`` of changed rows.  The stores' values
+    stand in ``old`` and ``new``, null where the row is absent.  Null equals null.
+    """
+    a, b = (df.select(*[F.struct(k).alias(f"_{k}") for k in keys], F.struct(*keys, *values).alias(name))
+            for df, name in ((old, "old"), (new, "new")))
+    j = a.join(b, [f"_{k}" for k in keys], "full")
+    fields = F.filter(F.array(*[F.when(~F.col("old")[v].eqNullSafe(F.col("new")[v]), F.lit(v)) for v in values]),
+                      lambda x: x.isNotNull())
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.size(fields) > 0, "changed"))
+    return (j.withColumn("change", change).filter(F.col("change").isNotNull())
+            .select(*[F.coalesce(F.col("old")[k], F.col("new")[k]).alias(k) for k in keys], "change",
+                    F.when(F.col("change") == "changed", fields).alias("fields"), "old", "new"))
+
+
+def numbered(df: DataFrame, time: str, order: list[str], bucket_seconds: int = 60) -> DataFrame:
+    """Add ``position``, from 1 without gaps in the order of ``time`` and then ``order``.
+
+    Rows are put in order within buckets of time only; a table with one row for each bucket tells how many rows stand
+    before it.
+    """
+    rows = df.withColumn("_b", _micros_bucket(F.col(time), bucket_seconds))
+    before = F.sum("count").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = rows.groupBy("_b").count().select("_b", F.coalesce(before, F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_b").orderBy(time, *order))
+    return rows.withColumn("_n", within).join(sizes, "_b").withColumn("position", F.col("_before") + F.col("_n")).drop(
+        "_b", "_n", "_before")

@@ -185,3 +185,13 @@ def cross_source_coverage(spark: SparkSession, base: str) -> DataFrame:
     api_days = archive.api_quote_ingest(spark, base).select("instrument", F.to_date("ts").alias("day"))
     return audits.source_coverage({"has_history": hist, "has_quotes": quotes, "has_pages": page_days,
                                    "has_api": api_days})
+
+
+def momentum_quintiles(spark: SparkSession, base: str) -> DataFrame:
+    """Next-session return by fifth of the past month's return, over all history."""
+    return analysis.momentum_groups(features.fluctuation_features(msg.merged_bars(spark, base, crawls=True)))
+
+
+def ewma_volatility(spark: SparkSession, base: str) -> DataFrame:
+    """Current risk of every instrument, in which recent sessions count most, over all history."""
+    return analysis.weighted_volatility(features.fluctuation_features(msg.merged_bars(spark, base, crawls=True)))

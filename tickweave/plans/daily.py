@@ -62,3 +62,12 @@ def unified_daily_bars(spark: SparkSession, base: str, root: str | None = None)
     store.upsert(unify(rows, starts), f"{root}/bars", ["instrument", "day"], ["seen_at"], ["instrument"])
     return spark.read.parquet(f"{root}/bars").select("instrument", "day", *PRICES, "volume", "source", "seen_at", "sources",
                                                     "closes")
+
+
+def bars_rebuild_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Every bar that would be added, removed or changed if the unified series replaced the one built from topics alone."""
+    valid = messages.typed_bars(spark, base, crawls=True).filter(F.col("reason").isNull())
+    changes = series.difference(series.latest_bar_per_day(valid), unified_daily_bars(spark, base), ["instrument", "day"],
+                                [*PRICES, "volume"])
+    return changes.select("instrument", "day", "change", "fields", F.col("old.close").alias("old_close"),
+                          F.col("new.close").alias("new_close"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickweave import session
 from tickweave.operators import records, series
+from tickweave.sinks import store
 from tickweave.sources import tables
 
 BAR_COLUMNS = ["instrument", "day", "open", "high", "low", "close", "volume", "pct"]
@@ -126,6 +127,19 @@ def quote_burst_sessions(spark: SparkSession, base: str) -> DataFrame:
     return series.activity_sessions(latest_quote_per_tick(spark, base), gap_seconds=600)
 
 
+def quote_tape(spark: SparkSession, base: str, path: str | None = None, page_rows: int = 10_000) -> DataFrame:
+    """All clean quotes in time order, numbered and cut into pages; each page is a folder of its own below ``path``."""
+    path = path or f"{session.run_folder(spark, 'tape')}/pages"
+    # Written once: the numbers come from two passes over the same quotes.
+    quotes = session.cut_lineage(latest_quote_per_tick(spark, base).select("ts", "instrument", "price"))
+    tape = series.numbered(quotes, "ts", ["instrument"])
+    page = F.floor((F.col("position") - 1) / page_rows) + 1
+    store.by_size(tape.withColumn("page", page), ["page"]).sortWithinPartitions("page", "position").write.mode(
+        "overwrite").partitionBy("page").parquet(path)
+    schema = "position long, ts timestamp, instrument string, price decimal(18,4), page long"
+    return spark.read.schema(schema).parquet(path).select("position", "page", "ts", "instrument", "price")
+
+
 def bar_revision_audit(spark: SparkSession, base: str) -> DataFrame:
     return series.revision_audit(valid_bars(spark, base))
 
@@ -152,11 +166,3 @@ def late_quote_recovery(spark: SparkSession, base: str) -> DataFrame:
     return d.filter(~F.col("kept")).select("instrument", "ts", "price", F.col("seen_at").alias("arrived"),
                                            behind.alias("behind"))
 
-
-def bars_document_sync(spark: SparkSession, base: str, split_at: str = "2024-02-15") -> DataFrame:
-    """Bars store built from messages before ``split_at``, merged with the batch from then on."""
-    store = series.latest_bar_per_day(valid_bars(spark, base, before=split_at))
-    batch = series.latest_bar_per_day(valid_bars(spark, base, since=split_at))
-    merged = series.merge_latest(store, batch, ["instrument", "day"], ["seen_at", "seq"],
-                                 ["close", "open", "high", "low", "volume", "pct"])
-    return merged.select("instrument", "day", "close", "seen_at", "seq")
