@@ -4,6 +4,7 @@ import base64
 import json
 import os
 import random
+import weakref
 
 import pytest
 import tiktoken
@@ -70,11 +71,14 @@ def test_long_texts_without_white_space_leave_nothing_behind():
 def test_memos_of_a_process_share_their_room(monkeypatch):
     monkeypatch.setattr(Memo, "ROOM", 10)
     monkeypatch.setattr(Memo, "held", 0)
-    earlier, later = Memo(str), Memo(lambda x: earlier[x] * 2)
+    monkeypatch.setattr(Memo, "everywhere", weakref.WeakSet())
+    earlier, later = Memo(str), Memo(lambda x: x * 2)
+    for i in range(10):
+        assert earlier[i] == str(i)
     for i in range(100):
-        assert later[i] == str(i) * 2
+        assert later[i] == i * 2
         assert len(earlier) + len(later) <= 10
-    assert earlier.keys().isdisjoint(range(90))
+    assert not earlier
 
 
 @pytest.mark.parametrize("chunk, overlap", [(1 << 20, 256), (64, 8), (200, 16), (5, 2)])

@@ -21,12 +21,12 @@ UNUSUAL_SPACE = re.compile(r"[^\S \t\n\v\f\r]")
 class Memo(dict):
     """Results of ``make`` by argument.
 
-    All memos of a process together hold at most ``ROOM`` results.  Then all are emptied, also those of operators that
-    the process no longer runs.  Texts longer than ``LONGEST`` are worked out each time, so that memory stays bounded
+    All memos of a process together hold at most ``ROOM`` results.  Then the largest is emptied, be it that of an operator
+    that the process no longer runs.  Texts longer than ``LONGEST`` are worked out each time, so that memory stays bounded
     whatever the texts hold.
     """
 
-    ROOM, LONGEST = 300_000, 64
+    ROOM, LONGEST = 500_000, 64
     everywhere: weakref.WeakSet[Memo] = weakref.WeakSet()
     held = 0
     __hash__ = object.__hash__
@@ -41,9 +41,8 @@ class Memo(dict):
         if isinstance(key, (str, bytes)) and len(key) > self.LONGEST:
             return value
         if Memo.held >= self.ROOM:
-            for memo in self.everywhere:
-                memo.clear()
-            Memo.held = 0
+            max(self.everywhere, key=len).clear()
+            Memo.held = sum(map(len, self.everywhere))
         Memo.held += 1
         self[key] = value
         return value
