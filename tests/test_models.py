@@ -6,7 +6,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tickweave.operators import models
+from tickweave.operators import analysis, models
 
 FEATS = ["x1", "x2"]
 
@@ -112,3 +112,62 @@ def test_screening_finds_the_factor_that_helps(spark):
     want = np.sqrt(np.mean((coef[0] + x[200:] @ coef[1:] - y[200:]) ** 2))
     assert got["useful"]["n_train"] == 200 and got["useful"]["n_test"] == 100
     assert math.isclose(got["useful"]["coef"], coef[2], rel_tol=1e-9) and math.isclose(got["useful"]["rmse_with"], want, rel_tol=1e-9)
+
+
+def test_errors_of_price_forecasts_and_the_choice_by_them(spark):
+    # Forecasts are close + |close| * prediction: 11 and 18 for a, 10 and 20 for b; the prices that came are 12 and 16.
+    rows = [(m, split, 10.0 * k, actual, p) for split in ("valid", "test") for m, ps in (("a", (0.1, -0.1)), ("b", (0.0, 0.0)))
+            for k, actual, p in zip((1, 2), (12.0, 16.0), ps)]
+    df = spark.createDataFrame(rows, "model string, split string, close double, label_close double, prediction double")
+    metrics = models.evaluate(df)
+    got = {(r["model"], r["split"]): r for r in metrics.collect()}
+    a, b = got["a", "test"], got["b", "test"]
+    assert a["n"] == 2 and math.isclose(a["rmse"], math.sqrt((1 + 4) / 2)) and math.isclose(a["mae"], 1.5)
+    assert math.isclose(a["mape"], (1 / 12 + 2 / 16) / 2) and math.isclose(a["r2"], 1 - 5 / 8) and a["dir_acc"] == 1.0
+    assert math.isclose(b["r2"], 1 - 20 / 8) and b["dir_acc"] == 0.0
+    chosen = models.select_model(metrics).collect()
+    assert [(r["model"], r["valid_rmse"], r["test_mae"], r["test_dir_acc"]) for r in chosen] == [("a", a["rmse"], 1.5, 1.0)]
+
+
+def test_tree_splits_where_the_label_steps(spark):
+    rows = [(float(i // 5), float(i % 7), 1.0 if i < 40 else 3.0) for i in range(100)]
+    df = spark.createDataFrame(rows, "x1 double, x2 double, label double")
+    m = models.fit_tree(df, FEATS, max_depth=3)
+    assert models.tree_importances(m, FEATS) == [("x1", 1.0), ("x2", 0.0)]
+    assert m.stages[-1].depth == 1 and m.stages[-1].numNodes == 3
+    assert all(r["prediction"] == r["label"] for r in m.transform(df).collect())
+
+
+def test_ranges_are_as_wide_as_nine_in_ten_errors(spark):
+    day = dt.date(2024, 1, 1)
+    valid = [("m", day, day, 100.0, "valid", 0.01 * i, 100.0, 0.0) for i in range(1, 20)]  # 19 errors: the 18th counts
+    few = [("few", day, day, 100.0, "valid", 0.01, 100.0, 0.0)] * 8
+    rest = [("m", day, day, -50.0, "test", 0.0, -42.0, 0.02), ("m", day, day, 50.0, "test", 0.0, 60.1, 0.02),
+            ("m", day, None, 50.0, None, None, None, 0.0), ("few", day, day, 50.0, "test", 0.0, 50.0, 0.0)]
+    df = spark.createDataFrame(valid + few + rest, "model string, day date, label_day date, close double, split string, "
+                               "label double, label_close double, prediction double")
+    got = {(r["model"], r["close"], r["actual"]): r for r in models.forecast_ranges(df).collect()}
+    assert len(got) == 4
+    below, above, ahead, alone = (got[k] for k in (("m", -50.0, -42.0), ("m", 50.0, 60.1), ("m", 50.0, None), ("few", 50.0, 50.0)))
+    assert math.isclose(below["forecast"], -49) and math.isclose(below["low"], -58) and math.isclose(below["high"], -40)
+    assert below["inside"] and not above["inside"]
+    assert ahead["inside"] is None and math.isclose(ahead["high"], 59)
+    assert (alone["forecast"], alone["low"], alone["high"], alone["inside"]) == (50.0, None, None, None)
+
+
+def test_drift_equals_a_plain_count(spark):
+    rng = np.random.default_rng(5)
+    parts = {("a", "train"): rng.normal(size=203), ("a", "test"): rng.normal(1, 2, size=57), ("a", "valid"): np.full(9, 50.0),
+             ("b", "train"): np.repeat([0.0, 1.0], 30), ("b", "test"): np.ones(3), ("only train", "train"): np.ones(4),
+             ("only test", "test"): np.ones(4)}
+    rows = [(i, split, float(x)) for (i, split), xs in parts.items() for x in xs]
+    df = spark.createDataFrame(rows, "instrument string, split string, x double")
+    got = {r["instrument"]: r for r in analysis.feature_drift(df, ["x"]).collect()}
+    assert set(got) == {"a", "b"}
+    for name, r in got.items():
+        train, test = sorted(parts[name, "train"]), parts[name, "test"]
+        edges = [train[-(-k * len(train) // 10) - 1] for k in range(1, 10)]
+        shares = [[max(sum(sum(e < x for e in edges) == b for x in xs) / len(xs), 0.0001) for b in range(10)]
+                  for xs in (train, test)]
+        assert (r["feature"], r["n_train"], r["n_test"]) == ("x", len(train), len(test))
+        assert math.isclose(r["drift"], sum((m - t) * math.log(m / t) for t, m in zip(*shares)), rel_tol=1e-9)

@@ -18,6 +18,27 @@ def test_json_ends_where_the_text_ends(spark, text, opening, expected):
     assert df.select(parsing.is_json(F.col("t"), opening)).first()[0] is expected
 
 
+@pytest.mark.parametrize("value, price", [
+    ('{"price":"1"}', "1"), (' {"price":"1"}\n', "1"), ('{"price":7}', "7"), ('{"price":{"a":1}}', '{"a":1}')])
+def test_message_fields_are_read(spark, value, price):
+    assert decoded(spark, value) == (None, price)
+
+
+@pytest.mark.parametrize("value", [
+    '{"price":"1"', '{"price":"1"} xyz', '{"price":"1"}]', '{"price":"1"}] xyz', '{"price":"1"},{"price":"2"}', '{"price":"1"},',
+    '[{"price":"1"}]', '"price"', "5", "null", "", " ", "{},{}]", "]", None])
+def test_a_value_that_is_no_single_object_is_bad(spark, value):
+    assert decoded(spark, value) == ("bad_json", None)
+
+
+def decoded(spark, value):
+    feeds = spark.createDataFrame([("t", "gold", "quote", ".", ",", None)],
+                                  "topic string, instrument string, kind string, decimal_sep string, group_sep string, date_format string")
+    m = spark.createDataFrame([("t", value)], "topic string, value string").selectExpr(
+        "*", "timestamp'2024-01-02' as timestamp", "1L as offset")
+    return tuple(records.decode(m, feeds).select("error", "price").first())
+
+
 def test_archive_text_behind_the_array_is_corrupt(spark):
     files = spark.createDataFrame([("a", '[{"price":"1"}] xyz'), ("b", '\ufeff[{"price":"1"}]'), ("c", "[]")],
                                   "path string, content string")

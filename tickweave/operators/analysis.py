@@ -324,3 +324,50 @@ def weighted_volatility(fluct: DataFrame, keep: float = 0.94) -> DataFrame:
     path = F.aggregate("sessions", start, folded, lambda state: state["path"])
     return (series.select("instrument", F.inline(F.arrays_zip("sessions", path.alias("vol"))))
             .select("instrument", "sessions.day", "sessions.ret", "vol").filter("vol is not null"))
+
+
+def priced_in(aligned: DataFrame) -> DataFrame:
+    """A dollar price in other currencies, and how much of each move came from the price and how much from the rate.
+
+    ``aligned`` holds day, close (the dollar price), factor and factor_close: the units of a currency that one dollar
+    buys, as :func:`features.align_factors` gives them.  Days without a rate are left out, and each day is compared with
+    the one before among those left: 1 + ret = (1 + price_ret) * (1 + rate_ret).
+    """
+    price = F.col("close").cast("double") * F.col("factor_close").cast("double")
+    rows = aligned.filter(F.col("factor_close").isNotNull() & F.col("close").isNotNull()).withColumn("price", price)
+    before = Window.partitionBy("factor").orderBy("day")
+
+    def change(name: str) -> Column:
+        old = F.lag(F.col(name).cast("double")).over(before)
+        return F.when(old != 0, F.col(name).cast("double") / old - 1)
+    return rows.select("factor", "day", "close", "factor_close", "price", change("price").alias("ret"),
+                       change("close").alias("price_ret"), change("factor_close").alias("rate_ret"))
+
+
+def feature_drift(rows: DataFrame, features, bins: int = 10, least_share: float = 0.0001) -> DataFrame:
+    """Population stability index of each instrument's features between the train and the test rows.
+
+    The edges of the bins are quantiles of the train values, so that each bin holds an equal share of them unless values
+    repeat.  Shares under ``least_share`` count as that much, which keeps an empty bin finite.  The result is 0 for equal
+    distributions; above about 0.25 a model should be trained again.  Instruments without train or test rows are left out.
+    """
+    keys = ["instrument", "feature"]
+    values = (rows.filter(F.col("split").isin("train", "test"))
+              .select("instrument", (F.col("split") == "train").alias("train"),
+                      F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
+                                         for f in features]))))
+    # One list for each instrument and feature, with a number for each session: bounded by the calendar.
+    ordered = values.filter("train").groupBy(*keys).agg(F.sort_array(F.collect_list("x")).alias("xs"))
+    edges = ordered.select(*keys, *[F.element_at("xs", F.ceil(F.size("xs") * k / bins).cast("int")).alias(f"edge_{k}")
+                                    for k in range(1, bins)])
+    place = sum((F.when(F.col(f"edge_{k}") < F.col("x"), 1).otherwise(0) for k in range(1, bins)), F.lit(0))
+    counts = (values.join(edges, keys).select(*keys, "train", place.alias("bin")).groupBy(*keys)
+              .agg(F.count_if("train").alias("n_train"), F.count_if(~F.col("train")).alias("n_test"),
+                   *[F.count_if(F.col("train") & (F.col("bin") == b)).alias(f"train_{b}") for b in range(bins)],
+                   *[F.count_if(~F.col("train") & (F.col("bin") == b)).alias(f"test_{b}") for b in range(bins)]))
+
+    def moved(b: int) -> Column:
+        old, new = (F.greatest(F.col(f"{part}_{b}") / F.col(f"n_{part}"), F.lit(least_share)) for part in ("train", "test"))
+        return (new - old) * F.log(new / old)
+    return counts.filter("n_test > 0").select(*keys, "n_train", "n_test",
+                                              sum((moved(b) for b in range(bins)), F.lit(0.0)).alias("drift"))

@@ -261,6 +261,26 @@ def evaluate(preds: DataFrame) -> DataFrame:
         F.when(sst != 0, 1 - F.sum(err * err) / sst).alias("r2"), errors["dir_acc"].alias("dir_acc"))
 
 
+def forecast_ranges(preds: DataFrame, hold: float = 0.9) -> DataFrame:
+    """Price forecasts of the test rows and of rows without a split, with a range that should ``hold`` so often.
+
+    The range of each model is as wide as its errors on the valid rows, which it has not learnt from, were in that share
+    of them (split conformal prediction).  With too few valid rows for the share there is no range.
+    """
+    k = F.ceil(F.round(F.lit(hold) * (F.count("miss") + 1), 9)).cast("int")
+    # One number for each session and model: bounded by the calendar.
+    miss = F.abs(F.col("label") - F.col("prediction")).alias("miss")
+    width = (preds.filter("split = 'valid'").select("model", miss).groupBy("model")
+             .agg(F.sort_array(F.collect_list("miss")).alias("misses"), k.alias("k"))
+             .select("model", F.when(F.col("k") <= F.size("misses"), F.get("misses", F.col("k") - 1)).alias("width")))
+    size = F.abs(F.col("close").cast("double"))
+    rows = (preds.filter("split is null or split = 'test'").join(width, "model", "left")
+            .withColumn("forecast", forecast(F.col("prediction")))
+            .withColumns({"low": F.col("forecast") - size * F.col("width"), "high": F.col("forecast") + size * F.col("width")}))
+    return rows.select("model", "day", "label_day", "close", "forecast", "low", "high", F.col("label_close").alias("actual"),
+                       F.col("label_close").cast("double").between(F.col("low"), F.col("high")).alias("inside"))
+
+
 def select_model(metrics: DataFrame, metric: str = "rmse") -> DataFrame:
     """The model with the smallest validation metric (ties by name) and its test metrics."""
     valid = metrics.filter((F.col("split") == "valid") & F.col(metric).isNotNull())

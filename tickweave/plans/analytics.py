@@ -195,3 +195,14 @@ def momentum_quintiles(spark: SparkSession, base: str) -> DataFrame:
 def ewma_volatility(spark: SparkSession, base: str) -> DataFrame:
     """Current risk of every instrument, in which recent sessions count most, over all history."""
     return analysis.weighted_volatility(features.fluctuation_features(msg.merged_bars(spark, base, crawls=True)))
+
+
+def gold_price_by_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Gold's daily price in every currency with a dollar rate, each move split into gold's and the rate's."""
+    rates = tables.instruments(spark, base).filter("unit = 'units per USD'").select("instrument", "currency")
+    names = [r["instrument"] for r in rates.collect()]
+    merged = bars(spark, base, crawls=True)
+    priced = analysis.priced_in(features.align_factors(merged, "gold", names))
+    return priced.join(session.small(rates), F.col("factor") == F.col("instrument")).select(
+        "instrument", "currency", "day", F.col("close").alias("gold_close"), F.col("factor_close").alias("rate_close"),
+        "price", "ret", F.col("price_ret").alias("gold_ret"), F.col("rate_ret").alias("fx_ret"))

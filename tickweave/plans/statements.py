@@ -769,3 +769,17 @@ BY_QUERY.update({
     "quote_pair_join": QUOTE_PAIR_JOIN_SQL,
     "sliding_quote_volatility": SLIDING_QUOTE_VOLATILITY_SQL,
 })
+
+GOLD_PRICE_BY_CURRENCY_SQL = _typed_with_crawls(
+    ", gold as (select i.instrument, i.currency, b.day, b.close from merge_history_and_live_bars b, instruments i "
+    "where b.instrument = 'gold' and i.unit = 'units per USD'), "
+    "rated as (select g.instrument, g.currency, g.day, g.close as gold_close, r.close as rate_close, "
+    "cast(g.close as double) * cast(r.close as double) as price from gold g "
+    "asof join merge_history_and_live_bars r on r.instrument = g.instrument and g.day >= r.day "
+    "where g.day - r.day <= 5) "
+    "select instrument, currency, day, gold_close, rate_close, price, price / nullif(lag(price) over w, 0) - 1 as ret, "
+    "cast(gold_close as double) / nullif(lag(cast(gold_close as double)) over w, 0) - 1 as gold_ret, "
+    "cast(rate_close as double) / nullif(lag(cast(rate_close as double)) over w, 0) - 1 as fx_ret "
+    "from rated window w as (partition by instrument order by day)")
+
+BY_QUERY["gold_price_by_currency"] = GOLD_PRICE_BY_CURRENCY_SQL

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import session
-from tickweave.operators import features, models
+from tickweave.operators import analysis, features, models
 from tickweave.plans import analytics
 
 TARGET = "gold"
@@ -231,3 +231,19 @@ def factor_screening(spark: SparkSession, base: str) -> DataFrame:
     rows = aligned.join(target, "day").dropna(subset=["x", "label", *own])
     return models.screen_factors(rows.withColumns({"is_train": F.col("label_day") < test_from,
                                                    "is_test": F.col("day") >= test_from}), own)
+
+
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each instrument's model features have moved since the sessions that models learn from."""
+    return analysis.feature_drift(labelled(panel(spark, base, target=None)), models.FEATURES)
+
+
+def gold_forecast_range(spark: SparkSession, base: str) -> DataFrame:
+    """Gold's next-session price with a range that should hold nine times in ten, beside what came on past sessions."""
+    sessions = session.cut_lineage(panel(spark, base))
+    rows = labelled(sessions)
+    latest = (sessions.join(sessions.agg(F.max("day").alias("day")), "day").dropna(subset=list(models.FEATURES))
+              .withColumns({"label": F.lit(None).cast("double"), "label_close": F.lit(None).cast("decimal(18,4)"),
+                            "label_day": F.lit(None).cast("date"), "split": F.lit(None).cast("string")}))
+    preds = models.predictions(rows.unionByName(latest.select(*rows.columns)), fitted_models(rows))
+    return models.forecast_ranges(preds.filter("model != 'no_change'"))
