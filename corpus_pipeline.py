@@ -18,7 +18,7 @@ from tickweave.session import prepare, run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality score reaches the limit."""
+    """Documents whose quality score reaches the limit; a null text is judged like an empty one."""
     prepare(spark)
     return docs.filter(jobs.quality_of(spark, docs, folder) >= jobs.QUALITY_LIMIT)
 
@@ -47,15 +47,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
+    """Documents that hold no item of the benchmark; null and empty texts hold none and stay."""
     prepare(spark)
     finders = decontaminate.scans(read_table(spark, folder, "benchmark"))
     return docs.filter(~decontaminate.contaminated(F.col("text"), finders))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, n_tokens and the token ids of each text, packed as little-endian unsigned 32-bit integers; a text that
-    doesn't decode to itself stops the job."""
+    """doc_id, n_tokens and the token ids of each text, packed as little-endian unsigned 32-bit integers.
+
+    A null text has no ids, like an empty one.  A text that doesn't decode to itself stops the job.
+    """
     prepare(spark)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return jobs.encoded(spark, docs, "text").select(
