@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 
 from tickweave.llm import filter_audit
+from tickweave.session import prepare
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -68,6 +69,13 @@ def test_words_have_one_number_in_all_shards(documents):
     assert len({a, c, *cells[1], *cells[4]}) == 4
 
 
+def test_shards_of_one_task_are_stored_apart(spark, documents):
+    prepare(spark)
+    docs = documents([(i, f"some words {i}") for i in range(600)]).select("doc_id", "text").repartition(1)
+    matrix = filter_audit.term_matrix(docs, shard_bytes=1)
+    assert len(matrix.inputFiles()) == matrix.count() > 1
+
+
 def test_parts_are_counted_apart_and_empty_tables_have_none(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert filter_audit.interactions(documents([]), labels).count() == 0

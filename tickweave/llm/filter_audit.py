@@ -83,7 +83,9 @@ def term_matrix(docs: DataFrame, text_col: str = "text", shard_bytes: int = SHAR
     own = (T.StructType().add("shard", "long").add("rows", T.ArrayType(rows.schema["row"].dataType))
            .add("starts", ints).add("places", ints).add("counts", ints).add("words", T.ArrayType(T.StringType())))
     path = f"{run_folder(docs.sparkSession, 'term-matrix')}/shards"
-    rows.mapInArrow(lambda x: _shards(x, shard_bytes), own).write.option("compression", "zstd").parquet(path)
+    # A file for each shard: writers and readers hold many rows of a file at once, and shards are large rows.
+    (rows.mapInArrow(lambda x: _shards(x, shard_bytes), own).write.option("maxRecordsPerFile", 1)
+     .option("compression", "zstd").parquet(path))
     shards = docs.sparkSession.read.schema(own).parquet(path)
     words = (shards.select("shard", F.posexplode("words").alias("place", "word"))
              .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(BUCKETS))))
