@@ -2,11 +2,13 @@
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tickweave.operators import analysis, models
+from tickweave.plans import training
 
 FEATS = ["x1", "x2"]
 
@@ -171,3 +173,16 @@ def test_drift_equals_a_plain_count(spark):
                   for xs in (train, test)]
         assert (r["feature"], r["n_train"], r["n_test"]) == ("x", len(train), len(test))
         assert math.isclose(r["drift"], sum((m - t) * math.log(m / t) for t, m in zip(*shares)), rel_tol=1e-9)
+
+
+def test_a_forecast_builds_the_sessions_once(spark, monkeypatch):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows = [(name, day, *[Decimal(100 + i % 7 + k) for k in (0, 2, -2, 1)], 10)
+            for k, name in enumerate(("gold", "oil", "dxy", "spx")) for i, day in enumerate(days)]
+    bars = spark.createDataFrame(rows, "instrument string, day date, open decimal(18,4), high decimal(18,4), "
+                                       "low decimal(18,4), close decimal(18,4), volume long")
+    built = []
+    monkeypatch.setattr(training, "panel", lambda *_: built.append(1) or training.panel_from_bars(bars))
+    found = training.batch_forecast_next_session(spark, "unused").collect()
+    assert [(r["instrument"], r["day"]) for r in found] == [("gold", days[-1])]
+    assert len(built) == 1

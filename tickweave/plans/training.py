@@ -122,14 +122,16 @@ def load_model(spark: SparkSession, folder: str, name: str):
     return PipelineModel.load(f"{folder}/{name}")
 
 
-def model_training_run(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+def model_training_run(spark: SparkSession, base: str, folder: str | None = None,
+                       sessions: DataFrame | None = None) -> DataFrame:
     """Fit, evaluate and save all models; metrics per model and split with the selected model flagged.
 
     Models are saved under ``folder`` (a fresh run folder by default) together
-    with the metrics and the name of the selected model.
+    with the metrics and the name of the selected model.  ``sessions`` is the
+    target's panel, where the caller has built it already.
     """
     root = folder or session.run_folder(spark, "models")
-    rows = training_rows(spark, base)
+    rows = labelled(panel(spark, base) if sessions is None else sessions)
     fitted = fitted_models(rows)
     save_models(spark, fitted, root)
     metrics = session.cut_lineage(models.evaluate(models.predictions(rows, fitted)))
@@ -145,13 +147,13 @@ def batch_forecast_next_session(spark: SparkSession, base: str, folder: str | No
     Without ``folder`` the models are trained and saved first; with it the
     saved models and metrics are loaded.
     """
+    p = session.cut_lineage(panel(spark, base))  # one row a session; training and scoring both read it
     if folder is None:
         folder = session.run_folder(spark, "models")
-        model_training_run(spark, base, folder)
+        model_training_run(spark, base, folder, p)
     metrics = spark.read.parquet(f"{folder}/metrics")
     name = metrics.filter("selected").select("model").first()
     name = name[0] if name else "no_change"
-    p = panel(spark, base)
     for c in models.FEATURES:
         p = p.filter(F.col(c).isNotNull())
     latest = p.groupBy("instrument").agg(F.max("day").alias("day")).join(p, on=["instrument", "day"])
