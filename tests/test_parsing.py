@@ -68,3 +68,14 @@ def test_a_table_without_a_declared_column_fails(spark, tmp_path):
         str(tmp_path / "captured_pages.parquet"))
     with pytest.raises(ValueError, match="fetched_at"):
         tables.read(spark, str(tmp_path), "captured_pages")
+
+
+@pytest.mark.parametrize("text, value, error", [
+    (" \t+1,234.50 \n", "1234.5000", None), ("(-0.27%)", "-0.2700", None), ("(+0.02%)", "0.0200", None), ("+5%", "5.0000", None),
+    ("++5", None, "bad_number"), ("5%%", None, "bad_number"), ("(5", None, "bad_number"), ("( 5 )", None, "bad_number"),
+    ("+%", None, "bad_number"), ("()", None, "bad_number"), ("\u00a05", None, "bad_number"), ("1\u0001234", None, "bad_number"),
+    ("12,34", None, "bad_number"), (" \r\f\u000b", None, None)])
+def test_number_text(spark, text, value, error):
+    df = spark.createDataFrame([(text,)], "v string")
+    row = parsing.type_fields(df, [parsing.number("n", "v")], ["v"], ",", ".").first()
+    assert (None if row["n"] is None else str(row["n"]), row["error"]) == (value, error)
