@@ -210,3 +210,19 @@ def test_a_retried_batch_counts_once_in_the_daily_bars(spark):
         qs.clean_quote_batch(_messages(spark, [(5, 4, 2)]), 1, _gold(spark), root)
     bar = qs.read_daily_bars(spark, f"{root}/daily_bars").collect()
     assert [(r["instrument"], r["quotes"]) for r in bar] == [("gold", 3)]
+
+
+def test_a_batch_types_its_quotes_once(spark, monkeypatch):
+    """What is deduplicated is read from stored typed rows; typing again for each table would show in its plan."""
+    root, plans = tempfile.mkdtemp(prefix="typed-test-"), []
+    dedup = qs.series.first_arrival_dedup
+
+    def watched(quotes, *args, **options):
+        plans.append(quotes._jdf.queryExecution().optimizedPlan().toString())
+        return dedup(quotes, *args, **options)
+
+    monkeypatch.setattr(qs.series, "first_arrival_dedup", watched)
+    qs.clean_quote_batch(_messages(spark, [(0, 0, 0), (1, 1, 1)]), 0, _gold(spark), root)
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]
+    assert not [name for name in os.listdir(root) if name.startswith("typed-")]
+    assert qs.read_table(spark, root, "quotes").count() == 2
