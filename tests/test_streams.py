@@ -226,3 +226,11 @@ def test_a_batch_types_its_quotes_once(spark, monkeypatch):
     assert len(plans) == 1 and "regexp_replace" not in plans[0]
     assert not [name for name in os.listdir(root) if name.startswith("typed-")]
     assert qs.read_table(spark, root, "quotes").count() == 2
+
+
+def test_bars_and_quotes_share_one_scan_of_the_messages(spark, tmp_path):
+    _messages(spark, [(0, 0, 0), (1, 1, 1)]).write.parquet(f"{tmp_path}/messages.parquet")
+    _gold(spark).write.parquet(f"{tmp_path}/feeds.parquet")
+    bars, quotes = messages.latest_bars_and_quotes(spark, str(tmp_path))
+    assert bars.count() == 0 and quotes.count() == 2
+    assert not bars.inputFiles() and not quotes.inputFiles()  # both read the stored captures
