@@ -84,12 +84,12 @@ def read_captured_pages_stream(spark: SparkSession, base: str, since=None, until
     return spark.read.schema(tables.SCHEMAS["captured_pages"]).parquet(f"{root}/out")
 
 
-def _serve(spark: SparkSession, base: str, history: DataFrame, name: str) -> DataFrame:
+def _serve(spark: SparkSession, base: str, history: DataFrame, name: str, sessions: DataFrame | None = None) -> DataFrame:
     from tickweave.plans import training
     from tickweave.streaming import forecast
     root = run_clean_quotes(spark, base)
     models_folder = f"{root}/models"
-    training.model_training_run(spark, base, models_folder)
+    training.model_training_run(spark, base, models_folder, sessions)
     forecast.forecast_stream(spark, f"{root}/quotes", session.cut_lineage(history), models_folder,
                              f"{root}/{name}").awaitTermination()
     path = f"{root}/{name}/forecasts"
@@ -102,8 +102,11 @@ def _serve(spark: SparkSession, base: str, history: DataFrame, name: str) -> Dat
 
 def forecast_stream(spark: SparkSession, base: str) -> DataFrame:
     """Next-session forecasts served from the quote stream, history bars taken from running topics and full crawls."""
-    from tickweave.plans import messages
-    return _serve(spark, base, messages.latest_bars_and_quotes(spark, base, crawls=True)[0], "forecast")
+    from tickweave.operators import series
+    from tickweave.plans import messages, training
+    bars, quotes = messages.latest_bars_and_quotes(spark, base, crawls=True)
+    merged = session.cut_lineage(series.merge_bars(bars, series.quotes_to_daily_bars(quotes)))
+    return _serve(spark, base, bars, "forecast", training.panel_from_bars(merged))
 
 
 def realtime_forecast_serving(spark: SparkSession, base: str) -> DataFrame:
