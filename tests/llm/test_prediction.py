@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +91,19 @@ def test_learnt_language_is_likelier_than_shuffled_letters(documents):
     found = prediction.text_scores(documents(list(enumerate(texts + mixed))), held=F.col("doc_id") >= 50).collect()
     score = {r["doc_id"]: r["score"] for r in found}
     assert min(score[i] for i in range(50, 60)) > 0.5 * max(score[i] for i in range(60, 70))
+
+
+def test_blocks_ask_in_one_row_for_each_share():
+    content = [b"the cat sat", b"the dog", b""]
+    data = prediction.END.join(content)
+    batch = pa.RecordBatch.from_pylist([{"block": 7, "held_out": [False, True, False], "size": len(data),
+                                         "content": pa.compress(data, "zstd", asbytes=True)}])
+    rows = pa.Table.from_batches(prediction._uses(iter([batch]), 2, 3)).to_pylist()
+    assert [(r["block"], r["share"]) for r in rows] == [(7, 0), (7, 1), (7, 2)]
+    asked = Counter()
+    for r in rows:
+        words = r["words"].split(b" ") if r["words"] is not None else []
+        asked.update(dict(zip(words, prediction._unpacked(r["word_n"], "int64").tolist(), strict=True)))
+    assert asked == {b"the": 1, b"cat": 1, b"sat": 1, b"dog": 0, b"": 2}
+    found = [x for r in rows for x in prediction._unpacked(r["runs"], "int64").tolist()]
+    assert sorted(found) == sorted(set(prediction.runs(content, 2).tolist()))
