@@ -234,3 +234,23 @@ def test_bars_and_quotes_share_one_scan_of_the_messages(spark, tmp_path):
     bars, quotes = messages.latest_bars_and_quotes(spark, str(tmp_path))
     assert bars.count() == 0 and quotes.count() == 2
     assert not bars.inputFiles() and not quotes.inputFiles()  # both read the stored captures
+
+
+def test_pair_join_keeps_few_rows_and_runs_no_empty_batch(spark, tmp_path):
+    start = 1_700_000_000
+    gold = [start + 37 * i for i in range(200)]
+    dxy = [g + d for g, d in zip(gold[::5], [0, 60, -60, 61, -61, 1, -1, 59] * 5)]
+    rows = [(name, t) for name, times in (("gold", gold), ("dxy", dxy), ("oil", gold)) for t in times]
+    (spark.createDataFrame(rows, "instrument string, t long")
+     .selectExpr("instrument", "timestamp_seconds(t) ts", "cast(t % 1000 as decimal(18,4)) price",
+                 "cast(null as decimal(18,4)) change", "cast(null as decimal(18,4)) pct", "timestamp_seconds(t) seen_at",
+                 "t seq").coalesce(1).write.parquet(f"{tmp_path}/quotes/batch=0"))
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting, None)
+    query = qs.quote_pairs(spark, f"{tmp_path}/quotes", f"{tmp_path}/pairs", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert spark.conf.get(setting, None) == before
+    found = spark.read.parquet(f"{tmp_path}/pairs").selectExpr("unix_seconds(gold_ts)", "unix_seconds(dxy_ts)").collect()
+    assert sorted(tuple(r) for r in found) == sorted((g, d) for g in gold for d in dxy if abs(g - d) <= 60)
+    kept = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert len(kept) == 1 and kept[0] <= 2 * len(gold) + len(dxy)
