@@ -50,6 +50,24 @@ def test_encoding_goes_back_where_the_longest_match_is_wrong():
     assert bpe.ByteBPE(ranks).encode_piece(b"abcd") == [97, 258]
 
 
+def test_new_words_of_many_texts_are_merged_together(encoding, monkeypatch):
+    encoder = bpe.ByteBPE(encoding._mergeable_ranks)
+    one_by_one = []
+    monkeypatch.setattr(encoder, "encode_piece", lambda data: one_by_one.append(data) or [])
+    texts = made_up_texts(1500) + ["x\x1cy \x1f z\u3000w\xa0v", "東京都に住んでいます"]
+    assert [list(memoryview(x).cast("I")) for x in encoder.encode_all(texts)] == encoding.encode_ordinary_batch(texts)
+    assert all(len(x) > bpe.LONG_BYTES for x in one_by_one)
+
+
+@pytest.mark.parametrize("chars", [4, 40, 1000])
+def test_ids_do_not_depend_on_how_texts_are_grouped(encoding, monkeypatch, chars):
+    monkeypatch.setattr(bpe, "GROUP_CHARS", chars)
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 200)
+    texts = TEXTS + made_up_texts(100)
+    ids = bpe.ByteBPE(encoding._mergeable_ranks).encode_all(texts)
+    assert [list(memoryview(x).cast("I")) for x in ids] == encoding.encode_ordinary_batch(texts)
+
+
 def test_null_text_has_no_ids(spark, documents):
     ranks = bpe.rank_file(spark, RANKS)
     rows = documents([(1, None), (None, "a"), (1, "")]).select(bpe.encode(F.col("text"), ranks).alias("ids"))

@@ -40,13 +40,22 @@ class Memo(dict):
         value = self.make(key)
         if isinstance(key, (str, bytes)) and len(key) > self.LONGEST:
             return value
-        if Memo.held >= self.ROOM:
-            max(self.everywhere, key=len).clear()
-            Memo.held = sum(map(len, self.everywhere))
+        self.make_room(1)
         Memo.held += 1
         self[key] = value
         return value
 
+    def make_room(self, results: int) -> None:
+        """Empty the largest memos until so many more results fit in, or all are empty."""
+        while Memo.held and Memo.held + results > self.ROOM:
+            max(self.everywhere, key=len).clear()
+            Memo.held = sum(map(len, self.everywhere))
+
+    def keep(self, results: dict) -> None:
+        """Add results by text that were worked out together; the caller has made room for them."""
+        self.update((x, y) for x, y in results.items() if len(x) <= self.LONGEST)
+        Memo.held = sum(map(len, self.everywhere))
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
